@@ -490,7 +490,7 @@ def search_blend_grid(spark: SparkSession, root: str, models=("gbdt_te", "mlp_re
 
 
 def _search_sql() -> str:
-    vals = ", ".join(f"({i}, {a!r}, {b!r}, {c!r})" for i, (a, b, c) in enumerate(simplex_grid(3, 20)))
+    vals = ", ".join(f"({i}, CAST({a!r} AS DOUBLE), CAST({b!r} AS DOUBLE), CAST({c!r} AS DOUBLE))" for i, (a, b, c) in enumerate(simplex_grid(3, 20)))
     piv = ", ".join(f"max(score) FILTER (WHERE model = '{m}') AS {m}" for m in ("gbdt_te", "mlp_real", "catb_11f"))
     src = f"""(SELECT g.cand, g.w_gbdt_te, g.w_mlp_real, g.w_catb_11f, g.w_gbdt_te * c.gbdt_te + g.w_mlp_real * c.mlp_real + g.w_catb_11f * c.catb_11f AS score, u.addicted_label AS y
   FROM (SELECT id, {piv} FROM {CURRENT_SQL} WHERE task = 'usage' AND seed = 0 AND split = 'oof' AND score IS NOT NULL AND NOT isnan(score) GROUP BY id) c
