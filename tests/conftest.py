@@ -1,3 +1,4 @@
+import datetime
 import math
 import os
 import tempfile
@@ -56,6 +57,10 @@ def _is_null(v):
 
 
 def _plain(v):
+    if hasattr(v, "to_pydatetime"):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.time() == datetime.time(0) and v.tzinfo is None:
+        return v.date()
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
