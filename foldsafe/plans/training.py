@@ -57,7 +57,8 @@ def binary_rows(spark: SparkSession, root: str) -> DataFrame:
     return t.unionByName(u)
 
 
-def fold_local_encodings(rows: DataFrame, cols: Sequence[str], k: int, kin: int = 5, m: float = 20.0) -> DataFrame:
+def fold_local_encodings(rows: DataFrame, cols: Sequence[str], k: int, kin: int = 5, m: float = 20.0, label: str = "label",
+                         suffix: str = "") -> DataFrame:
     """Per-fold arrays of frequency shares and cross-fitted smoothed target means of every column.
 
     For outer fold f the fitting rows T are development rows outside f. ``{c}_freq[f]`` is the
@@ -70,13 +71,14 @@ def fold_local_encodings(rows: DataFrame, cols: Sequence[str], k: int, kin: int
     them back to the rows and one regrouping restores a row per (id, split): labelled and unlabelled tables may share ids. The work does not grow with
     the number of columns beyond the size of the long table.
     """
-    dev_cond = F.col("fold").between(0, k - 1) & F.col("label").isNotNull()
-    long = rows.select("id", "split", "fold", "_inner", "label", dev_cond.alias("_dev"), F.explode(F.array(
+    rows = rows.withColumn("_y", F.col(label))
+    dev_cond = F.col("fold").between(0, k - 1) & F.col("_y").isNotNull()
+    long = rows.select("id", "split", "fold", "_inner", "_y", dev_cond.alias("_dev"), F.explode(F.array(
         *[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_val")) for c in cols])).alias("_kv")).select(
-        "id", "split", "fold", "_inner", "label", "_dev", "_kv.*")
+        "id", "split", "fold", "_inner", "_y", "_dev", "_kv.*")
 
     def sums(df, *keys):
-        y = F.col("label").cast("double")
+        y = F.col("_y").cast("double")
         cells = [F.count_if((F.col("fold") == f) & (F.col("_inner") == i)) for f in range(k) for i in range(kin)]
         ysum = [F.sum(F.when((F.col("fold") == f) & (F.col("_inner") == i), y).otherwise(0.0)) for f in range(k) for i in range(kin)]
         return df.filter("_dev").groupBy(*keys).agg(F.array(*cells).alias("_n"), F.array(*ysum).alias("_s"))
@@ -106,8 +108,8 @@ def fold_local_encodings(rows: DataFrame, cols: Sequence[str], k: int, kin: int
     enc_long = joined.select("id", "split", "_col", F.struct(F.transform(folds, freq).alias("freq"), F.transform(folds, te).alias("te")).alias("_e"))
     per_id = enc_long.groupBy("id", "split").agg(F.map_from_entries(F.collect_list(F.struct("_col", "_e"))).alias("_enc"))
     out = rows.join(per_id, ["id", "split"], "left")
-    return out.select("*", *[F.element_at("_enc", F.lit(c))["freq"].alias(f"{c}_freq") for c in cols],
-                      *[F.element_at("_enc", F.lit(c))["te"].alias(f"{c}_te") for c in cols]).drop("_enc")
+    return out.select("*", *[F.element_at("_enc", F.lit(c))["freq"].alias(f"{c}{suffix}_freq") for c in cols],
+                      *[F.element_at("_enc", F.lit(c))["te"].alias(f"{c}{suffix}_te") for c in cols]).drop("_enc", "_y")
 
 
 def binary_design(spark: SparkSession, root: str, k: int = FOLDS) -> DataFrame:
@@ -123,9 +125,10 @@ def binary_design(spark: SparkSession, root: str, k: int = FOLDS) -> DataFrame:
     rows = _with_codes(rows, enc.shared_vocabulary([rows], USAGE_CATEGORICAL))
     key_cols = [_key(c) for c in USAGE_FEATURES]
     rows = rows.withColumn("_inner", F.pmod(F.col("id"), F.lit(5)).cast("int"))
-    rows = fold_local_encodings(rows, key_cols, k)
-    rows = rows.withColumn("_early_stop", unit_hash(SEED + 1, F.col("id")) < EARLY_STOP_SHARE)
     checkpoint_root(spark)
+    # The encoder reads its input three times; start it from a checkpoint of the coded rows.
+    rows = fold_local_encodings(rows.checkpoint(), key_cols, k)
+    rows = rows.withColumn("_early_stop", unit_hash(SEED + 1, F.col("id")) < EARLY_STOP_SHARE)
     return rows.checkpoint()
 
 
