@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import unit_hash
 from ..operators import encoders as enc
+from ..operators.encoders import fold_local_encodings
 from ..operators import metrics as mx
 from ..operators import splits
 from ..session import checkpoint_root, run_folder
 from ..sources.archive import archive_predictions
 from ..sources.tables import HEALTH_CATEGORICAL, HEALTH_CLASSES, HEALTH_NUMERIC, HEALTH_TARGET, load
-from .training import fold_local_encodings
 
 FOLDS, SEED = 5, 42
 K = len(HEALTH_CLASSES)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions import scalar as fx
 from ..functions.hashing import unit_hash
 from ..operators import encoders as enc
+from ..operators.encoders import fold_local_encodings
 from ..operators import metrics as mx
 from ..session import checkpoint_root, run_folder
 from ..sources.archive import archive_predictions
@@ -57,61 +58,6 @@ def binary_rows(spark: SparkSession, root: str) -> DataFrame:
     return t.unionByName(u)
 
 
-def fold_local_encodings(rows: DataFrame, cols: Sequence[str], k: int, kin: int = 5, m: float = 20.0, label: str = "label",
-                         suffix: str = "") -> DataFrame:
-    """Per-fold arrays of frequency shares and cross-fitted smoothed target means of every column.
-
-    For outer fold f the fitting rows T are development rows outside f. ``{c}_freq[f]`` is the
-    value's share of T (unseen values 0). ``{c}_te[f]`` is ``(s + m * prior) / (n + m)`` with
-    ``prior`` the label mean of T and (n, s) the value's count and label sum over T, except that a
-    row of T leaves out its own inner fold (``_inner``) of T.
-
-    All columns are handled at once in long form: one aggregation gives, per (column, value),
-    counts and label sums per fold, per inner fold and per (fold, inner fold); one join brings
-    them back to the rows and one regrouping restores a row per (id, split): labelled and unlabelled tables may share ids. The work does not grow with
-    the number of columns beyond the size of the long table.
-    """
-    rows = rows.withColumn("_y", F.col(label))
-    dev_cond = F.col("fold").between(0, k - 1) & F.col("_y").isNotNull()
-    long = rows.select("id", "split", "fold", "_inner", "_y", dev_cond.alias("_dev"), F.explode(F.array(
-        *[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_val")) for c in cols])).alias("_kv")).select(
-        "id", "split", "fold", "_inner", "_y", "_dev", "_kv.*")
-
-    def sums(df, *keys):
-        y = F.col("_y").cast("double")
-        cells = [F.count_if((F.col("fold") == f) & (F.col("_inner") == i)) for f in range(k) for i in range(kin)]
-        ysum = [F.sum(F.when((F.col("fold") == f) & (F.col("_inner") == i), y).otherwise(0.0)) for f in range(k) for i in range(kin)]
-        return df.filter("_dev").groupBy(*keys).agg(F.array(*cells).alias("_n"), F.array(*ysum).alias("_s"))
-
-    stats = sums(long, "_col", "_val")
-    glob = sums(rows.withColumn("_dev", dev_cond))
-    g_n, g_s = glob.select("_n").scalar(), glob.select("_s").scalar()
-    joined = long.join(stats, ["_col", "_val"], "left").withColumn("_gn", g_n).withColumn("_gs", g_s)
-
-    def cell_sum(arr: str, f: Column, inner: Column | None) -> Column:
-        """Sum of the (fold, inner) cells with fold != f and, if given, inner != ``inner``."""
-        idx = F.sequence(F.lit(0), F.lit(k * kin - 1))
-        keep = lambda j: (F.floor(j / kin) != f) & (F.lit(True) if inner is None else (F.pmod(j, F.lit(kin)) != inner))
-        return F.aggregate(F.filter(idx, keep), F.lit(0.0), lambda a, j: a + F.coalesce(F.element_at(arr, j + 1), F.lit(0)).cast("double"))
-
-    def te(f: Column) -> Column:
-        own = F.col("_dev") & (F.col("fold") != f)
-        t_n, t_s = cell_sum("_gn", f, None), cell_sum("_gs", f, None)
-        n = F.when(own, cell_sum("_n", f, F.col("_inner"))).otherwise(cell_sum("_n", f, None))
-        s_ = F.when(own, cell_sum("_s", f, F.col("_inner"))).otherwise(cell_sum("_s", f, None))
-        return (s_ + F.lit(m) * (t_s / t_n)) / (n + F.lit(m))
-
-    def freq(f: Column) -> Column:
-        return cell_sum("_n", f, None) / cell_sum("_gn", f, None)
-
-    folds = F.sequence(F.lit(0), F.lit(k - 1))
-    enc_long = joined.select("id", "split", "_col", F.struct(F.transform(folds, freq).alias("freq"), F.transform(folds, te).alias("te")).alias("_e"))
-    per_id = enc_long.groupBy("id", "split").agg(F.map_from_entries(F.collect_list(F.struct("_col", "_e"))).alias("_enc"))
-    out = rows.join(per_id, ["id", "split"], "left")
-    return out.select("*", *[F.element_at("_enc", F.lit(c))["freq"].alias(f"{c}{suffix}_freq") for c in cols],
-                      *[F.element_at("_enc", F.lit(c))["te"].alias(f"{c}{suffix}_te") for c in cols]).drop("_enc", "_y")
-
-
 def binary_design(spark: SparkSession, root: str, k: int = FOLDS) -> DataFrame:
     """Every row with raw inputs, missing flags, category codes and per-fold arrays of frequency
     shares and cross-fitted target means of every column, written once to the checkpoint folder."""

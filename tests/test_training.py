@@ -63,3 +63,20 @@ def test_ablation_and_blocks(spark):
     assert blocks["none"].delta == 0
     for r in blocks.values():
         assert r.delta == pytest.approx(blocks["none"].auc - r.auc)
+
+
+def test_long_encoder_keeps_null_as_value(spark):
+    from foldsafe.operators.encoders import fold_local_encodings
+
+    # Two folds, one inner fold each; NULL and "a" are separate values.
+    rows = spark.createDataFrame(
+        [(1, "train", 0, 0, 1, None), (2, "train", 0, 1, 0, None), (3, "train", 1, 0, 1, "a"), (4, "train", 1, 1, 0, None),
+         (5, "test", -1, 0, None, None)],
+        "id bigint, split string, fold int, _inner int, label int, c string")
+    out = {r.id: r for r in fold_local_encodings(rows, ["c"], 2, kin=2, m=1.0).collect()}
+    # Test row, outer fold 0: fitting rows are fold 1 (ids 3, 4); NULL seen once with label 0, prior 0.5.
+    assert out[5].c_te[0] == pytest.approx((0 + 1 * 0.5) / (1 + 1))
+    assert out[5].c_freq[0] == pytest.approx(0.5)
+    # Row 4 (fold 1, inner 1), outer fold 0: it is a fitting row, so it leaves out its own inner
+    # fold 1 of the fitting rows; only id 3 ("a") remains and NULL is unseen there.
+    assert out[4].c_te[0] == pytest.approx((0 + 1 * 0.5) / (0 + 1))
