@@ -163,3 +163,52 @@ def density_ratio_weights(spark: SparkSession, root: str) -> DataFrame:
     p = F.least(F.greatest(F.col("p_test"), F.lit(1e-6)), F.lit(1 - 1e-6))
     w = F.least(F.greatest(p / (1 - p) * ratio, F.lit(WEIGHT_CLIP[0])), F.lit(WEIGHT_CLIP[1]))
     return scored.filter(F.col("label") == 0).select("id", F.col("p_test"), w.alias("weight"))
+
+
+def _fit_network(design: DataFrame, f: int, hidden: int, max_iter: int):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    te = [(f"{c}_te{j}", F.element_at(f"{c}__key_c{j}_te", f + 1)) for c in HEALTH_CATEGORICAL for j in range(K)]
+    common = [(f"{c}_common", F.col(f"{c}_common").cast("double")) for c in HEALTH_CATEGORICAL]
+    frame = design.select("id", "split", "fold", F.col("y").cast("double").alias("label"),
+                          *[F.col(c).cast("double").alias(c) for c in HEALTH_NUMERIC], *[c.alias(n) for n, c in te + common])
+    filled = [f"{c}_filled" for c in HEALTH_NUMERIC]
+    inputs = filled + [n for n, _ in te + common]
+    net = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", layers=[len(inputs), hidden, K],
+                                         maxIter=max_iter, seed=SEED + f)
+    # Median fill and scaling are pipeline stages, so they are fitted on this fold's training rows.
+    model = Pipeline(stages=[
+        Imputer(inputCols=HEALTH_NUMERIC, outputCols=filled, strategy="median"),
+        VectorAssembler(inputCols=inputs, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
+        net,
+    ]).fit(frame.filter(F.col("fold").between(0, FOLDS - 1) & (F.col("fold") != f)))
+    scored = model.transform(frame.filter((F.col("fold") == f) | (F.col("fold") < 0)))
+    return scored.select("id", "split", "fold", "label", vector_to_array("probability").alias("proba"))
+
+
+def neural_oof_training(spark: SparkSession, root: str, out_dir: str | None = None, model_name: str = "h_mlp_spark",
+                        hidden: int = 16, max_iter: int = 200) -> DataFrame:
+    """A multilayer perceptron per fold on one-vs-rest target means, codes of values common to
+    training and test rows (others 0), and median-filled standardised numerics; archives
+    out-of-fold and test (mean of the fold models) probability vectors."""
+    out_dir = out_dir or run_folder(spark, "neural_oof")
+    design = health_design(spark, root)
+    train_rows, test_rows = design.filter(F.col("split") == "oof"), design.filter(F.col("split") == "test")
+    codes = enc.common_value_codes(train_rows, test_rows, HEALTH_CATEGORICAL)
+    coded = enc.apply_codes(design.select("*", *[F.col(c).alias(f"{c}_common") for c in HEALTH_CATEGORICAL]), codes,
+                            [f"{c}_common" for c in HEALTH_CATEGORICAL])
+    coded = coded.checkpoint()
+    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+        parts = list(pool.map(lambda f: _fit_network(coded, f, hidden, max_iter), range(FOLDS)))
+    scored = parts[0]
+    for p in parts[1:]:
+        scored = scored.unionByName(p)
+    mean = scored.groupBy("id", "split", "fold").agg(
+        F.array(*[F.avg(F.element_at("proba", j + 1)) for j in range(K)]).alias("proba"))
+    archive_predictions(mean.select(F.lit(model_name).alias("model"), "split", "fold", "id", "proba"), f"{out_dir}/scores")
+    return spark.read.parquet(f"{out_dir}/scores").filter(F.col("model") == model_name).select(
+        "id", "split", F.col("fold").cast("int"), "proba")

@@ -8,9 +8,14 @@ from foldsafe.plans import health_models as hm
 from .conftest import duck, sf_dir
 
 
-def test_multiclass_oof(spark):
+@pytest.mark.parametrize("job", ["forest", "network"])
+def test_multiclass_oof(spark, job):
     root = sf_dir("sf0.01")
-    out = hm.multiclass_oof_training(spark, root, out_dir=tempfile.mkdtemp(prefix="mc-") + "/run", num_trees=20)
+    out_dir = tempfile.mkdtemp(prefix="mc-") + "/run"
+    if job == "forest":
+        out = hm.multiclass_oof_training(spark, root, out_dir=out_dir, num_trees=20)
+    else:
+        out = hm.neural_oof_training(spark, root, out_dir=out_dir)
     rows = out.collect()
     con = duck(root)
     n_train, n_test = con.execute("SELECT (SELECT count(*) FROM health_train), (SELECT count(*) FROM health_test)").fetchone()
