@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import missing_cell
-from .joins import join_on
+from .joins import join_on, with_constants
 from .quantiles import exact_quantiles, fold_excluded_quantiles, ALL_ROWS
 
 
@@ -30,7 +30,7 @@ def frequency_encode(fit: DataFrame, apply: DataFrame, cols: Sequence[str], suff
     """
     out = apply
     total = fit.agg(F.count(F.lit(1)).alias("_all"), *[F.count(c).alias(f"_nn_{c}") for c in cols])
-    out = out.crossJoin(F.broadcast(total))
+    out = with_constants(out, total)
     for c in cols:
         counts = fit.groupBy(c).agg(F.count(F.lit(1)).alias("_cnt"))
         if not null_as_key:
@@ -48,7 +48,7 @@ def target_encode(fit: DataFrame, apply: DataFrame, cols: Sequence[str], y: str,
     ``m = 0`` is the plain mean with unseen values NULL.
     """
     prior = fit.agg(F.avg(F.col(y).cast("double")).alias("_prior"))
-    out = apply.crossJoin(F.broadcast(prior))
+    out = with_constants(apply, prior)
     for c in cols:
         stats = fit.groupBy(c).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(y).cast("double")).alias("_s"))
         if not null_as_key:
@@ -126,7 +126,7 @@ def cross_fit_encode(
     dev = rows.filter(dev_cond)
     glob = _fold_cells(dev, None, ys, fold_col, inner_col, k, kin)
     glob = glob.select(*[F.col(c).alias(f"G{c}") for c in glob.columns])
-    out = rows.withColumn("_is_dev", F.coalesce(dev_cond, F.lit(False))).crossJoin(F.broadcast(glob))
+    out = with_constants(rows.withColumn("_is_dev", F.coalesce(dev_cond, F.lit(False))), glob)
     inner = F.col(inner_col) if inner_col else None
     for c in cols:
         cells = _fold_cells(dev, c, ys, fold_col, inner_col, k, kin)
@@ -244,8 +244,9 @@ def fold_moments(rows: DataFrame, cols: Sequence[str], fold_col: str, folds: Seq
     sums = rows.filter(F.col(fold_col).isin(list(folds))).groupBy(fold_col).agg(
         *[agg for c in cols for agg in (F.count(c).alias(f"n_{c}"), F.sum(c).alias(f"s_{c}"), F.sum(F.col(c) * F.col(c)).alias(f"q_{c}"))]
     )
-    fits = sums.sparkSession.createDataFrame([(f,) for f in folds], "fit_fold int")
-    joined = F.broadcast(fits).crossJoin(sums).filter(F.col(fold_col) != F.col("fit_fold"))
+    # Each fold's sums count towards every other fold's fit.
+    joined = sums.select("*", F.explode(F.array(*[F.lit(int(f)) for f in folds])).alias("fit_fold")).filter(
+        F.col(fold_col) != F.col("fit_fold"))
     agg = joined.groupBy("fit_fold").agg(*[F.sum(x).alias(x) for c in cols for x in (f"n_{c}", f"s_{c}", f"q_{c}")])
     outs = []
     for c in cols:

@@ -14,11 +14,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def with_constants(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row table (an aggregate) to every row of ``df``.
+
+    The row is a scalar subquery: Spark computes it once and uses it as a constant, so there is
+    no join and nothing is paired.
+    """
+    packed = one_row.select(F.struct(*[F.col(c) for c in one_row.columns]).alias("_const")).scalar()
+    return df.withColumn("_const", packed).select(*df.columns, *[F.col("_const")[c].alias(c) for c in one_row.columns])
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join on same-named keys with NULL = NULL; the result keeps the left key columns."""
     keys = list(keys)
     if not keys:
-        return left.crossJoin(right)
+        return with_constants(left, right)
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:

@@ -64,9 +64,9 @@ def confusion_matrix(df: DataFrame, y: str, pred: str, classes: Sequence[str], b
     by = _cols(by)
     spark = df.sparkSession
     counts = confusion_counts(df, y, pred, by)
-    pairs = spark.createDataFrame([(t, p) for t in classes for p in classes], f"{y} string, {pred} string")
-    groups = counts.select(*by).distinct()
-    grid = groups.crossJoin(F.broadcast(pairs)) if by else pairs
+    # Every (true, predicted) class pair of each group, from a constant array of the class pairs.
+    pairs = F.explode(F.array(*[F.struct(F.lit(t).alias(y), F.lit(p).alias(pred)) for t in classes for p in classes]))
+    grid = (counts.select(*by).distinct() if by else spark.range(1)).select(*by, pairs.alias("_pair")).select(*by, "_pair.*")
     full = join_on(grid, counts, by + [y, pred], how="left").fillna(0, subset=["count"])
     true_tot = full.groupBy(*by, y).agg(F.sum("count").alias("_true_rows"))
     all_tot = full.groupBy(*by).agg(F.sum("count").alias("_rows"))

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import join_on
+from .joins import join_on, with_constants
 
 DEFAULT_BUCKETS = 64
 
@@ -32,7 +32,7 @@ def with_buckets(df: DataFrame, by: Sequence[str], order_col: str, n_buckets: in
     edges = df.groupBy(*by).agg(
         F.array_sort(F.array_distinct(F.percentile_approx(order_col, probs, 10000))).alias("_edges")
     )
-    joined = join_on(df, edges, by) if by else df.crossJoin(edges)
+    joined = join_on(df, edges, by) if by else with_constants(df, edges)
     return joined.withColumn("_bkt", F.size(F.filter("_edges", lambda e: e < F.col(order_col)))).drop("_edges")
 
 

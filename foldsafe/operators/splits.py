@@ -159,7 +159,7 @@ def walk_forward_windows(df: DataFrame, date: str, n_windows: int = 3, horizon:
     spark = df.sparkSession
     per_date = df.groupBy(date).agg(F.count(F.lit(1)).alias("_n"))
     last = per_date.agg(F.max(date).alias("_last"))
-    wins = spark.createDataFrame([(b,) for b in range(1, n_windows + 1)], "window int").crossJoin(last)
+    wins = last.select(F.explode(F.sequence(F.lit(1), F.lit(n_windows))).alias("window"), "_last")
     wins = wins.select(
         "window",
         F.date_sub(F.col("_last"), (F.col("window") - 1) * horizon).alias("valid_end"),

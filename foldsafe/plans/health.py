@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from ..functions import scalar as fx
 from ..functions.hashing import hash_sql
+from ..operators.joins import with_constants
 from ..operators import encoders as enc
 from ..operators import splits
 from ..operators.joins import join_on
@@ -33,7 +34,7 @@ def class_priors(spark: SparkSession, root: str) -> DataFrame:
     train = load(spark, root, "health_train")
     counts = train.groupBy(HEALTH_TARGET).agg(F.count(F.lit(1)).alias("rows"))
     total = train.agg(F.count(F.lit(1)).alias("_n"))
-    return counts.crossJoin(F.broadcast(total)).select(HEALTH_TARGET, "rows", (F.col("rows") / F.col("_n")).alias("share"))
+    return with_constants(counts, total).select(HEALTH_TARGET, "rows", (F.col("rows") / F.col("_n")).alias("share"))
 
 
 CLASS_PRIORS_SQL = """
@@ -202,7 +203,7 @@ def quantile_bins(spark: SparkSession, root: str, probs=(0.2, 0.4, 0.6, 0.8)) ->
     """bmi bin by interpolated training quantile edges (duplicates removed), right-closed, NULL kept."""
     both = _both(spark, root)
     edges = enc.quantile_edges(both.filter(F.col("split") == "train"), "bmi", probs)
-    return both.crossJoin(F.broadcast(edges)).select("split", "id", enc.bin_by_edges(F.col("bmi"), F.col("edges")).alias("bmi_bin"))
+    return with_constants(both, edges).select("split", "id", enc.bin_by_edges(F.col("bmi"), F.col("edges")).alias("bmi_bin"))
 
 
 QUANTILE_BINS_SQL = """
@@ -267,7 +268,7 @@ def neural_input_features(spark: SparkSession, root: str) -> DataFrame:
         "column", [f"st_{c}" for c in HEALTH_NUMERIC]
     ).agg(F.first(F.struct("median", "iqr", "half_range")))
     # One row of per-column statistics: a fixed-size broadcast.
-    j = both.crossJoin(F.broadcast(wide))
+    j = with_constants(both, wide)
     bounded = [
         fx.smooth_bound(enc.robust_scaled(F.col(c), F.col(f"st_{c}.median"), F.col(f"st_{c}.iqr"), F.col(f"st_{c}.half_range")))
         for c in HEALTH_NUMERIC

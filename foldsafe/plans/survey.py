@@ -240,14 +240,9 @@ def audit_overlap(spark: SparkSession, root: str) -> DataFrame:
         cond = e if cond is None else cond & e
     seen = te_rows.join(distinct_train, cond, "left_semi")
     shared = train.select("id").distinct().join(test.select("id").distinct(), "id")
-    counts = (
-        train.agg(F.count(F.lit(1)).alias("a"))
-        .crossJoin(distinct_train.agg(F.count(F.lit(1)).alias("b")))
-        .crossJoin(test.agg(F.count(F.lit(1)).alias("c")))
-        .crossJoin(te_rows.distinct().agg(F.count(F.lit(1)).alias("d")))
-        .crossJoin(shared.agg(F.count(F.lit(1)).alias("e")))
-        .crossJoin(seen.agg(F.count(F.lit(1)).alias("f")))
-    )
+    # Six counts, each a scalar subquery of one aggregate.
+    parts = {"a": train, "b": distinct_train, "c": test, "d": te_rows.distinct(), "e": shared, "f": seen}
+    counts = spark.range(1).select(*[t.agg(F.count(F.lit(1))).scalar().alias(k) for k, t in parts.items()])
     return counts.select(
         F.explode(
             F.array(
