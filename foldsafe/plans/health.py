@@ -310,15 +310,13 @@ def distribution_shift(spark: SparkSession, root: str) -> DataFrame:
     right-closed) plus a NULL bin; strings: one bin per stored value plus NULL.
     """
     both = _both(spark, root)
-    train = both.filter(F.col("split") == "train")
     deciles = [i / 10 for i in range(1, 10)]
-    edge_rows = None
-    for c in HEALTH_NUMERIC:
-        e = enc.quantile_edges(train, c, deciles).select(F.lit(c).alias("feature"), "edges")
-        edge_rows = e if edge_rows is None else edge_rows.unionByName(e)
     long_num = both.select(
         "split", F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("x")) for c in HEALTH_NUMERIC])).alias("kv")
     ).select("split", "kv.*")
+    # Deciles of every numeric feature in one grouped pass over the long training rows.
+    q = exact_quantiles(long_num.filter(F.col("split") == "train"), "x", deciles, by=["feature"])
+    edge_rows = q.select("feature", F.array_sort(F.array_distinct(F.array(*[F.col(f"q{i}") for i in range(len(deciles))]))).alias("edges"))
     # One edge row per numeric feature: a fixed, tiny table.
     binned_num = long_num.join(F.broadcast(edge_rows), "feature").select(
         "split", "feature", enc.bin_by_edges(F.col("x"), F.col("edges")).cast("string").alias("bin"), "x"
