@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .frames import table
+from .frames import map_texts, table
 
 TRIGRAMS = 1 << 16
 UNKNOWN = "und"
@@ -171,7 +171,7 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
             yield pa.RecordBatch.from_arrays(
                 [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(seen[used])], ["lang", "feature", "n"])
 
-    counted = rows.mapInArrow(count, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
+    counted = map_texts(rows, count, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
     table_of = np.zeros((TRIGRAMS + 256, len(languages)))
     table_of[counted["feature"].to_numpy(int), np.searchsorted(languages, counted["lang"].to_numpy(str)) if languages else []] = counted["n"]
@@ -207,7 +207,7 @@ def label_spans(docs: DataFrame, model: LanguageModel, text_col: str = "text", k
 
     rows = docs.select(F.struct(keep).alias("row"), F.col(text_col).alias("text"))
     added = T.StructType.fromDDL("lang_pred string, score double, spans array<struct<lang:string,start:int,end:int>>")
-    return rows.mapInArrow(label, T.StructType([rows.schema["row"], *added]))
+    return map_texts(rows, label, T.StructType([rows.schema["row"], *added]))
 
 
 def held_out(doc_id: str = "doc_id"):

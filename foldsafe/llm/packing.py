@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from .frames import table, written
+from .frames import map_texts, table, written
 from .piece_tables import PieceEncoder, Ragged
 
 SEQUENCE_TOKENS = 2048
@@ -118,7 +118,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_
                        pa.array(length, pa.int64()), pa.array(check, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns + [pa.array(kept, pa.list_(pa.int32()))] * with_ids, schema.names)
 
-    return rows.mapInArrow(run, schema)
+    return map_texts(rows, run, schema)
 
 
 Bins = list[tuple[int, list[int]]]  # a solution: for each sequence its load and its pieces

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .frames import table, written
+from .frames import map_texts, table, written
 
 PAIR_BUCKETS = 64
 MAX_TEACHING_ROWS = 50_000
@@ -67,7 +67,7 @@ def features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
                 [batch.column(0), batch.column(1), pa.array([content for content, _ in seen], pa.list_(pa.float32())),
                  pa.array([layout for _, layout in seen], pa.list_(pa.float64())), batch.column(3)], schema.names)
 
-    return rows.mapInArrow(run, schema).select("row", "doc_id", "content", F.concat("layout", "origin").alias("page"))
+    return map_texts(rows, run, schema).select("row", "doc_id", "content", F.concat("layout", "origin").alias("page"))
 
 
 def _log_odds(view: str, weights: tuple[list[float], float]) -> Column:

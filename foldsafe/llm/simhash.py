@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .frames import connected_components, table, written
+from .frames import connected_components, map_texts, table, written
 
 SEED = 42
 HALF_BITS = 32
@@ -57,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id"
             codes = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.int64())], ["doc_id", "code"])
 
-    return ids.mapInArrow(run, f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, code long")
+    return map_texts(ids, run, f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, code long")
 
 
 def _spanning_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
