@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_PIECES = 600_000
+CACHED_PIECES = 250_000
 
 
 class Ragged:
@@ -95,6 +95,8 @@ class PieceEncoder:
             for piece in fresh:
                 del numbers[piece]
             self.known = old
+        del lists, pieces, distinct, chosen
+        pa.default_memory_pool().release_unused()
 
     def _extended(self, known: Ragged, fresh: list[str]) -> Ragged:
         numbers = Numbers()
