@@ -205,15 +205,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
             islands.repartition(number_of_blocks * ISLANDS, "block", "island").mapInArrow(_epoch(capacity, epoch), islands.schema), "islands")
     best = islands.groupBy("block").agg(F.min(F.struct(
         F.size(F.col("population")[0]).alias("sequences"), "island", F.col("population")[0].alias("bins"))).alias("best"))
-    size = lambda item: F.element_at("sizes", item + 1)
-    sequences = best.join(blocks, "block").select(
-        "block", "items", F.col("items.length").alias("sizes"), F.posexplode("best.bins").alias("number", "bin"))
-    offsets = F.transform("bin", lambda item, i: F.struct(
-        F.element_at("items", item + 1).alias("item"),
-        F.aggregate(F.slice("bin", 1, i), F.lit(0).cast("long"), lambda total, other: total + size(other)).alias("offset")))
-    placed = sequences.select(
-        (F.shiftleft("block", 32) + F.col("number")).alias("sequence_id"), F.explode(offsets).alias("placed")).select(
-        "placed.item.*", "sequence_id", "placed.offset")
+    before = lambda items, i: F.aggregate(
+        F.slice(items, 1, i), F.lit(0).cast("long"), lambda total, other: total + F.element_at("items", other + 1)["length"])
+    places = F.flatten(F.transform("best.bins", lambda items, number: F.transform(items, lambda item, i: F.struct(
+        F.element_at("items", item + 1).alias("item"), (F.shiftleft("block", 32) + number).alias("sequence_id"),
+        before(items, i).alias("offset")))))
+    placed = best.join(blocks, "block").select(places.alias("places")).select(F.explode("places").alias("placed")).select(
+        "placed.item.*", "placed.sequence_id", "placed.offset")
     return full.unionByName(placed)
 
 
