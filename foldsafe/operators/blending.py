@@ -31,8 +31,9 @@ def normalise(weights: Sequence[float]) -> list[float]:
 
 
 def logit(x: Column, eps: float = 1e-7) -> Column:
+    """Log-odds of a clipped probability; NULL and NaN stay, which clipping would turn into the upper limit."""
     p = F.least(F.greatest(x, F.lit(eps)), F.lit(1 - eps))
-    return F.log(p / (1 - p))
+    return F.when(x.isNull() | F.isnan(x), x).otherwise(F.log(p / (1 - p)))
 
 
 def sigmoid(x: Column) -> Column:

@@ -417,7 +417,9 @@ def _wide_components(spark: SparkSession, root: str, models, splits=None, drop_n
     cols = [F.col(f"{m}_first(score)").alias(m) for m in models]
     fold = F.coalesce(*[F.col(f"{m}_fold") for m in models]).alias("fold")
     out = wide.select("split", "id", fold, *cols)
-    return out.dropna(subset=list(models), how="any")
+    for m in models:  # a NaN score is a score: only NULL means that the model has none
+        out = out.filter(F.col(m).isNotNull())
+    return out
 
 
 def weighted_blend(spark: SparkSession, root: str, weights=BLEND_WEIGHTS) -> DataFrame:
@@ -450,7 +452,7 @@ def logit_blend(spark: SparkSession, root: str, weights=BLEND_WEIGHTS) -> DataFr
 
 
 def _logit_sql(names, w) -> str:
-    lg = lambda m: f"ln(least(greatest({m}, 1e-7), 1 - 1e-7) / (1 - least(greatest({m}, 1e-7), 1 - 1e-7)))"
+    lg = lambda m: f"CASE WHEN isnan({m}) THEN {m} ELSE ln(least(greatest({m}, 1e-7), 1 - 1e-7) / (1 - least(greatest({m}, 1e-7), 1 - 1e-7))) END"
     return "1 / (1 + exp(-(" + " + ".join(f"{wi!r} * {lg(m)}" for m, wi in zip(names, w)) + ")))"
 
 

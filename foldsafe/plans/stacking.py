@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.blending import logit
 from ..sources.tables import USAGE_NUMERIC, USAGE_TARGET, load
 from .scores import USAGE_COMPONENTS, assemble_meta_features
 from .survey import _training_folds
@@ -36,12 +37,11 @@ def stack_meta_model(spark: SparkSession, root: str, models=USAGE_COMPONENTS) ->
     meta = assemble_meta_features(spark, root, models)
     eps = 1e-6
     inputs = [f"logit_{m}" for m in models]
-    logits = [F.log(F.least(F.greatest(F.coalesce(F.col(f"pred_{m}"), F.lit(0.5)), F.lit(eps)), F.lit(1 - eps)) /
-                    (1 - F.least(F.greatest(F.coalesce(F.col(f"pred_{m}"), F.lit(0.5)), F.lit(eps)), F.lit(1 - eps)))).alias(f"logit_{m}")
-              for m in models]
+    # NaN scores (written before a real score) count as missing, and missing ones as even odds: logit 0.
+    score = lambda m: F.coalesce(F.when(~F.isnan(f"pred_{m}"), F.col(f"pred_{m}")), F.lit(0.5))
+    logits = [logit(score(m), eps).alias(f"logit_{m}") for m in models]
     labels = load(spark, root, "usage_train").select("id", F.col(USAGE_TARGET).cast("double").alias("label"))
-    # NaN scores (written before a real score) are treated like missing: logit 0.
-    frame = meta.select("split", "id", "fold", *logits).na.fill(0.0, subset=inputs)
+    frame = meta.select("split", "id", "fold", *logits)
     oof = frame.filter(F.col("split") == "oof").join(labels, "id")
     prob = vector_to_array("probability")[1].alias("score")
 

@@ -84,7 +84,7 @@ def resume_score_archive(spark: SparkSession, root: str, out_dir: str | None = N
     """Ingest ``model_scores`` of a data folder as a stream into a new (or given) run folder and
     return the current-score table."""
     out_dir = out_dir or run_folder(spark, "score_archive")
-    start_ingest(spark, root, out_dir, file_glob="model_scores.parquet").awaitTermination()
+    start_ingest(spark, f"{root}/model_scores.parquet*", out_dir).awaitTermination()  # a file or a folder of part files
     return read_current(spark, out_dir)
 
 
