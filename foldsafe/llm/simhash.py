@@ -20,7 +20,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .frames import connected_components, map_texts, table, written
@@ -79,24 +79,28 @@ def _spanning_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
 
 
 def close_links(codes: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the distinct fingerprints ``code`` within ``max_bits`` bits."""
+    """Links ``(a, b)`` that connect the distinct fingerprints ``code`` within ``max_bits`` bits.
+
+    Every variant moves once. A fingerprint emits each of its variants once, 66 at four bits, so even
+    a variant that all fingerprints share is one in 66 of the rows. Only shared variants move on, split
+    into blocks, to be compared.
+    """
     radius = (max_bits // 2 + 1) // 2
     flips = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(HALF_BITS), n)]
     low = F.col("code").bitwiseAND((1 << HALF_BITS) - 1)
     high = F.shiftrightunsigned("code", HALF_BITS)
     masks = F.array(*[F.lit(x).cast("long") for x in flips])
-    variants = codes.select("code", F.explode(F.concat(
-        F.transform(masks, lambda m: F.struct(F.lit(0).alias("half"), high.bitwiseXOR(m).alias("variant"))),
-        F.transform(masks, lambda m: F.struct(F.lit(1).alias("half"), low.bitwiseXOR(m).alias("variant"))),
-    )).alias("key")).select("code", "key.half", "key.variant")
-    shared = written(
-        variants.groupBy("half", "variant").count().filter("count > 1").select(
-            "half", "variant", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")),
-        "shared-variants")
+    balls = F.concat(
+        F.transform(masks, lambda mask: high.bitwiseXOR(mask)),
+        F.transform(masks, lambda mask: low.bitwiseXOR(mask).bitwiseOR(F.lit(1 << HALF_BITS))))
+    variants = codes.select("code", F.explode(balls).alias("variant"))
+    sharing = F.count(F.lit(1)).over(Window.partitionBy("variant"))
+    shared = variants.withColumn("sharing", sharing).filter("sharing > 1").withColumn(
+        "blocks", F.ceil(F.col("sharing") / BLOCK_ROWS).cast("int"))
     own = F.pmod(F.xxhash64("code"), F.col("blocks")).cast("int")
-    members = variants.join(shared, ["half", "variant"]).withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meetings = members.groupBy("half", "variant", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).agg(
+    members = shared.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "code", "variant", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    meetings = members.repartition("variant", "i", "j").groupBy("variant", "i", "j").agg(
         F.collect_list("code").alias("codes")).filter(F.size("codes") > 1).select("codes")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
