@@ -4,7 +4,8 @@ group folds, period splits and walk-forward windows.
 Membership is decided by the stable hash of the seed and the row id, never by ``rand()`` or file
 order, so the same inputs give the same folds on any partitioning. Exact balance comes from each
 row's position within its class in hash order, computed by the bucketed running count of
-``ordering.positions`` (the hash is uniform, so its top bits make even buckets).
+``ordering.positions`` (the hash is uniform, so its top bits make even buckets). Tables with one row per class are broadcast,
+so rows never move by their label.
 """
 
 from __future__ import annotations
@@ -74,7 +75,7 @@ def _assign_folds(pos: DataFrame, id_col: str, label: str | None, k: int, start:
     if by:
         w = Window.orderBy(F.col(label).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
         sizes = sizes.withColumn("_before", F.coalesce(F.sum("_m").over(w), F.lit(0)))
-        pos = join_on(pos, sizes.select(*by, "_before"), by)
+        pos = join_on(pos, F.broadcast(sizes.select(*by, "_before")), by)
     else:
         pos = pos.withColumn("_before", F.lit(0))
     return pos.withColumn("fold", F.pmod(F.col("_before") + F.col("_rel"), F.lit(k)).cast("int")).drop("_rel", "_before")
@@ -95,7 +96,7 @@ def stratified_split(df: DataFrame, id_col: str, label: str, fraction: float = 0
     base = df.select(id_col, label)
     pos = class_positions(base, id_col, label, seed)
     quotas = class_quotas(base, label, fraction, "half_up")
-    joined = join_on(pos, quotas, [label])
+    joined = join_on(pos, F.broadcast(quotas), [label])
     return joined.select(
         id_col, F.when(F.col("_pos") < F.col("_q"), F.lit(names[0])).otherwise(F.lit(names[1])).alias(part_col)
     )
@@ -110,7 +111,7 @@ def freeze_folds(df: DataFrame, id_col: str, label: str, holdout: float = 0.2, k
     base = df.select(id_col, label)
     pos = class_positions(base, id_col, label, seed)
     quotas = class_quotas(base, label, holdout, "ceil")
-    joined = join_on(pos, quotas, [label])
+    joined = join_on(pos, F.broadcast(quotas), [label])
     hold = joined.filter(F.col("_pos") < F.col("_q")).select(
         id_col, F.lit("holdout").alias("split"), F.lit(-2).alias("fold")
     )

@@ -18,7 +18,7 @@ QUOTED_FIELD = r'"(?:[^"]|"")*"'
 def check_registry(spark: SparkSession, path: str, id_col: str = "experiment_id") -> DataFrame:
     """One row per problem: ``(problem, experiment_id, records)`` with problem ``bad_width``
     (a record whose field count differs from the header's; ``records`` 1 each) or
-    ``duplicate_id`` (``records`` = how many records share the id; empty ids are not compared)."""
+    ``duplicate_id`` (``records`` = how many records of any width share the id; empty ids are not compared)."""
     header = spark.read.option("header", True).csv(path).columns
     if id_col not in header:
         raise ValueError(f"registry header lacks {id_col!r}")
@@ -29,6 +29,6 @@ def check_registry(spark: SparkSession, path: str, id_col: str = "experiment_id"
     rows = lines.select(width.alias("_w"), F.from_csv("value", schema)[id_col].alias("_id"))
     bad = rows.filter(F.col("_w") != len(header)).select(
         F.lit("bad_width").alias("problem"), F.col("_id").alias("experiment_id"), F.lit(1).cast("long").alias("records"))
-    dup = rows.filter((F.col("_w") == len(header)) & (F.trim("_id") != "")).groupBy("_id").agg(F.count(F.lit(1)).alias("records")).filter(
+    dup = rows.filter(F.trim("_id") != "").groupBy("_id").agg(F.count(F.lit(1)).alias("records")).filter(
         F.col("records") > 1).select(F.lit("duplicate_id").alias("problem"), F.col("_id").alias("experiment_id"), "records")
     return bad.unionByName(dup)
