@@ -24,11 +24,11 @@ UPCOMING_YEAR = 2026
 STAGE_RANK = {"group stage": 0, "round of 16": 2, "quarter-finals": 3, "semi-finals": 4, "third-place match": 4}
 FINAL_WINNER_RANK, FINAL_RUNNERUP_RANK = 6, 5
 # Stage labels of the backtest, from the same vocabulary, and the quota of each label in
-# forecast order (best first); a group of 48 or more rows gets 16 more "roundof32" places.
+# forecast order (best first); a group of 48 or more rows also has 16 "roundof32" places.
 STAGE_LABEL = {"group stage": "group", "round of 16": "roundof16", "quarter-finals": "qf", "semi-finals": "sf",
                "third-place match": "sf"}
-QUOTAS = [("champion", 1), ("runnerup", 1), ("sf", 2), ("qf", 4), ("roundof16", 8), ("roundof32", 16)]
-LARGE_GROUP, EXTRA_ROUNDOF32 = 48, 16
+QUOTAS = [("champion", 1), ("runnerup", 1), ("sf", 2), ("qf", 4), ("roundof16", 8)]
+LARGE_GROUP, ROUNDOF32_PLACES = 48, 16
 # Forecast weights: recent form, own mean and the confederation's earlier mean.
 W_LAST3, W_MEAN, W_PRIOR = 0.55, 0.30, 0.15
 DEFAULT_GOALS, DEFAULT_MATCHES, DEFAULT_YEARS_SINCE = 3.0, 3.0, 99
@@ -402,7 +402,7 @@ def _quota_label(pos: Column, group_rows: Column) -> Column:
         upto += q
         cond = pos <= upto
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    out = out.when((group_rows >= LARGE_GROUP) & (pos <= upto + EXTRA_ROUNDOF32), F.lit("roundof32"))
+    out = out.when((group_rows >= LARGE_GROUP) & (pos <= upto + ROUNDOF32_PLACES), F.lit("roundof32"))
     return out.otherwise(F.lit("group"))
 
 

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from foldsafe.plans import teams
 
@@ -71,7 +72,7 @@ def _walk_forward_by_hand(root):
     per_year = {}
     for (conf, year), g in groups.items():
         g.sort(key=lambda x: (-x[0], x[1]))
-        quotas = [("champion", 1), ("runnerup", 1), ("sf", 2), ("qf", 4), ("roundof16", 8), ("roundof32", 16)]
+        quotas = [("champion", 1), ("runnerup", 1), ("sf", 2), ("qf", 4), ("roundof16", 8)]
         if len(g) >= 48:
             quotas.append(("roundof32", 16))
         labels = [lab for lab, q in quotas for _ in range(q)]
@@ -105,3 +106,11 @@ def test_walk_forward_matches_by_hand(spark, scale):
         assert r.rmse == pytest.approx(rmse, abs=1e-9)
         assert r.accuracy == pytest.approx(acc, abs=1e-9)
         assert r.weighted_f1 == pytest.approx(f1, abs=1e-9)
+
+
+def test_places_beyond_the_round_of_16_need_a_large_group(spark):
+    ranks = spark.range(1, 50).select(
+        teams._quota_label(F.col("id"), F.lit(47)).alias("small"), teams._quota_label(F.col("id"), F.lit(49)).alias("large"))
+    small, large = zip(*ranks.collect())
+    assert small[15] == large[15] == "roundof16" and set(small[16:]) == {"group"}
+    assert set(large[16:32]) == {"roundof32"} and set(large[32:]) == {"group"}
