@@ -92,6 +92,7 @@ SCHEMAS: dict[str, T.StructType] = {
          ("proba", T.ArrayType(D, True)), ("archived_at", T.TimestampNTZType())]
     ),
     "documents": _schema([("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)]),
+    "project_files": _schema([("file_id", L), ("path", S), ("content", S)]),
 }
 
 

@@ -1,17 +1,89 @@
-from foldsafe.sources.registry import check_registry
-
-
-def test_registry_problems_found(spark, tmp_path):
-    # A made-up registry: short and long records, an id repeated on records of different widths, empty ids.
-    (tmp_path / "runs.csv").write_text(
-        "experiment_id,model,auc\n"
-        "e1,gbdt,0.9\n"
-        "e2,mlp\n"
-        "e3,cat,0.8,extra\n"
-        "e1,gbdt,0.91\n"
-        'e4,"lgbm, fast",0.7\n'
-        "e2,mlp,0.6\n"
-        ",gbdt,0.5\n"
-        ",gbdt,0.4\n")
-    got = sorted((r.problem, r.experiment_id, r.records) for r in check_registry(spark, str(tmp_path)).collect())
-    assert got == [("bad_width", "e2", 1), ("bad_width", "e3", 1), ("duplicate_id", "e1", 2), ("duplicate_id", "e2", 2)]
+"""Registry parsing against Python's csv module, on the stored registries and on made-up text."""
+
+import csv
+import io
+import re
+from collections import Counter
+
+import pytest
+
+from foldsafe.plans import project_files as pf
+from foldsafe.sources.registry import checked_records
+
+from .conftest import duck, sf_dir
+from .test_text_audit import by_hand
+
+# Registries made up for this test: quoted breaks and commas, doubled quotes, blank lines, wrong widths, repeated and empty ids.
+TEXTS = [
+    'experiment_id,model,notes\ne1,gbdt,"two\nlines, one ""field"""\r\n\ne2,mlp\ne1,cat,\n,a,b\n,a,b\nE1,5" wide,x',
+    "experiment_id,notes\na,",
+    "experiment_id,notes",
+    "",
+    None,
+    'experiment_id,notes\r\na,"' + '""' * 50_000 + '"\r\n' + "\r\n" * 3,
+]
+
+
+def parsed(text):
+    """``(record, fields, wrong width, repeated id)`` of every record after the header."""
+    rows = list(csv.reader(io.StringIO(text or "", newline="")))
+    ids = Counter(r[0] for r in rows[1:] if r)
+    return [(i, r, len(r) != len(rows[0]), bool(r and r[0] and ids[r[0]] > 1)) for i, r in enumerate(rows[1:], start=1)]
+
+
+def test_made_up_registries_match_csv_module(spark):
+    files = spark.createDataFrame(list(enumerate(TEXTS)), "file_id bigint, content string")
+    got = sorted((r.file_id, r.record, r.fields, r.wrong_width, r.repeated_id) for r in checked_records(files).collect())
+    assert got == [(i, *record) for i, text in enumerate(TEXTS) for record in parsed(text)]
+
+
+def registries(root):
+    return duck(root).execute("SELECT file_id, content FROM project_files WHERE path LIKE '%/experiments.csv' ORDER BY file_id").fetchall()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_keeps_well_formed_records_and_quarantines_the_rest(spark, tmp_path, scale):
+    out = f"{tmp_path}/registry"
+    got = {(r.file_id, r.record): r.asDict() for r in pf.ingest_run_registry(spark, sf_dir(scale), out).collect()}
+    want, rejected = {}, set()
+    for file_id, text in registries(sf_dir(scale)):
+        header = next(csv.reader(io.StringIO(text or "", newline="")), [])
+        for record, fields, width, repeated in parsed(text):
+            if width or repeated:
+                rejected.add((file_id, record, ", ".join(["wrong width"] * width + ["repeated id"] * repeated)))
+                continue
+            row = {"file_id": file_id, "record": record}
+            for name in pf.REGISTRY_COLUMNS:
+                value = dict(zip(header, fields)).get(name) or None
+                if name in pf.REGISTRY_NUMBERS:
+                    value = float(value) if value and re.fullmatch(r" *-?[0-9]+(\.[0-9]+)? *", value) else None
+                row[name] = value
+            want[file_id, record] = row
+    assert want and rejected
+    assert got == want
+    kept_apart = spark.read.parquet(out).filter("status = 'quarantined'").select("file_id", "record", "reason").collect()
+    assert {tuple(r) for r in kept_apart} == rejected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_audit_finds_secrets_and_faulty_records(spark, tmp_path, scale):
+    root = sf_dir(scale)
+    got = sorted(tuple(r) for r in pf.audit_project_files(spark, root, f"{tmp_path}/audit").collect())
+    want = [(i, "secret", line) for i, line, _ in by_hand(duck(root).execute("SELECT file_id, content FROM project_files").fetchall())]
+    for file_id, text in registries(root):
+        for record, _, width, repeated in parsed(text):
+            want += [(file_id, "width", record)] * width + [(file_id, "repeated_id", record)] * repeated
+    assert got == sorted(want)
+    report = spark.read.json(f"{tmp_path}/audit/report").first()
+    assert report.findings == len(want) and not report.release_allowed
+
+
+def test_registry_check_counts_faults_per_file(spark):
+    root = sf_dir("sf0.01")
+    got = {r.file_id: (r.records, r.wrong_width, r.repeated_ids, r.passed) for r in pf.registry_csv_check(spark, root).collect()}
+    want = {}
+    for file_id, text in registries(root):
+        rows = parsed(text)
+        width, repeated = sum(r[2] for r in rows), sum(r[3] for r in rows)
+        want[file_id] = (len(rows), width, repeated, not width and not repeated)
+    assert got == want
