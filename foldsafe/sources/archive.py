@@ -1,28 +1,39 @@
 """The prediction archive: one row per archived score of a model run.
 
 Restarted runs re-archive rows, so readers pick the *current* row of each key: the one with the
-latest ``archived_at`` (ties: larger ``score_id``). That choice is one hash aggregate with
-``max_by`` over a struct, so it combines map-side and needs no sort.
+latest ``archived_at`` (ties: larger ``score_id``). Both are packed into one number, so that the choice
+is a hash aggregate over plain columns: it combines map-side and needs no sort.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SCORE_KEY = ("task", "model", "seed", "split", "id")
 
 
+def recency() -> Column:
+    """One number that orders rows by ``archived_at``, then ``score_id``: microseconds times more than the range of an id, plus the id."""
+    at = F.col("archived_at")
+    minutes = F.unix_date(F.to_date(at)).cast("long") * 1440 + F.hour(at) * 60 + F.minute(at)
+    micros = minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), at) * 1_000_000).cast("long")
+    return (micros.cast("decimal(18,0)") * F.lit(Decimal(2 * 10**19))).cast("decimal(38,0)") + F.col("score_id")
+
+
 def current_rows(scores: DataFrame, key: Sequence[str] = SCORE_KEY, with_versions: bool = False) -> DataFrame:
-    """Latest row per key (``archived_at``, then ``score_id``); optional count of versions."""
+    """Latest row per key (``archived_at``, then ``score_id``); optional count of versions.
+
+    Leave out array columns that are not needed: with one of them Spark sorts instead of hashing.
+    """
     rest = [c for c in scores.columns if c not in key]
-    aggs = [F.max_by(F.struct(*rest), F.struct("archived_at", "score_id")).alias("_cur")]
+    aggs = [F.max_by(c, "_recency").alias(c) for c in rest]
     if with_versions:
         aggs.append(F.count(F.lit(1)).alias("versions"))
-    out = scores.groupBy(*key).agg(*aggs).select(*key, "_cur.*", *(["versions"] if with_versions else []))
-    return out
+    return scores.withColumn("_recency", recency()).groupBy(*key).agg(*aggs)
 
 
 def current_scores(
@@ -44,7 +55,8 @@ def current_scores(
         df = df.filter(F.col("split").isin(list(splits)))
     if seeds is not None:
         df = df.filter(F.col("seed").isin(list(seeds)))
-    cur = current_rows(df.select("score_id", *SCORE_KEY, "fold", "score", "proba", "archived_at"))
+    vectors = ["proba"] if task == "health" else []
+    cur = current_rows(df.select("score_id", *SCORE_KEY, "fold", "score", *vectors, "archived_at"))
     if drop_nan:
         cur = cur.filter(F.col("score").isNotNull() & ~F.isnan("score"))
     return cur
@@ -58,7 +70,3 @@ def archive_predictions(df: DataFrame, path: str, partition_cols: Sequence[str]
         .partitionBy(*partition_cols)
         .parquet(path)
     )
-
-
-def load_predictions(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path)

@@ -16,8 +16,12 @@ have been taken, so a restart continues where the last committed batch ended.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..session import run_folder
 from ..sources.tables import SCHEMAS
@@ -26,6 +30,8 @@ KEY = ["task", "model", "seed", "split", "id"]
 PARTITIONS = ["task", "model", "split"]
 CURRENT_COLUMNS = ["task", "model", "seed", "split", "id", "fold", "score", "proba", "archived_at", "versions"]
 
+CURRENT_SCHEMA = StructType([*[f for f in SCHEMAS["model_scores"] if f.name != "score_id"], StructField("versions", LongType())])
+
 
 def current_from_rows(rows: DataFrame) -> DataFrame:
     """Latest row per key (by archived_at, then score_id) and the key's row count.
@@ -49,10 +55,18 @@ class ArchiveIngest:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         landed = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         landed.write.mode("overwrite").partitionBy(*PARTITIONS, "batch_id").parquet(self.landing)
-        touched = batch.select(*PARTITIONS).distinct()
-        # Partition columns in the semi-join let the scan skip untouched partitions at run time.
-        history = spark.read.parquet(self.landing).join(touched, PARTITIONS, "left_semi")
-        current_from_rows(history.drop("batch_id")).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(self.current)
+        current_from_rows(self.history(batch.select(*PARTITIONS).distinct())).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(self.current)
+
+    def history(self, touched: DataFrame) -> DataFrame:
+        """All landed rows of the touched (task, model, split) partitions.
+
+        There is one triple per model run and split, a short list, and as literals they let the scan
+        skip every other partition. The schema is given, since a model's name may look like a number.
+        """
+        spark = touched.sparkSession
+        landed = spark.read.schema(SCHEMAS["model_scores"]).parquet(self.landing)
+        same = [reduce(and_, [F.col(c) == row[c] for c in PARTITIONS]) for row in touched.collect()]
+        return landed.filter(reduce(or_, same, F.lit(False)))
 
 
 def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob: str = "*.parquet",
@@ -77,7 +91,7 @@ def start_ingest(spark: SparkSession, source_dir: str, out_dir: str, file_glob:
 
 
 def read_current(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/current").select(*CURRENT_COLUMNS)
+    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{out_dir}/current").select(*CURRENT_COLUMNS)
 
 
 def resume_score_archive(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
