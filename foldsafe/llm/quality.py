@@ -1,15 +1,19 @@
 """Text quality by co-training: two classifiers that see different things teach each other.
 
-One view is the content: how often each class of letter pair occurs in the text. The other is the page's
+One view is the content: which letters follow each other, how characters of different classes mix, and
+how much the words repeat. The other is the page's
 metadata: source size, length, language and layout. Both start from the labelled documents. In each
 round either classifier labels the documents of which it is most certain, and the other one learns
-from them. At the end each view is calibrated on labelled documents that neither has learned from, and
-the mean of the two calibrated log-odds scores every document.
+from them, unless it leans the other way: what one view cannot see must not unteach the other. At the
+end a regression on labelled documents that neither has learned from weighs the two log-odds, and
+their sum scores every document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
+from operator import eq
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +26,7 @@ from pyspark.sql import types as T
 from .frames import map_texts, table, written
 
 PAIR_BUCKETS = 64
+GRAM_BUCKETS = 128
 MAX_TEACHING_ROWS = 50_000
 ROUNDS = 2
 CERTAIN = 0.98
@@ -37,6 +42,28 @@ def _byte_classes() -> np.ndarray:
 
 
 BYTE_CLASSES = _byte_classes()
+FOLDED = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint32)
+
+
+def _gram_rates(raw: np.ndarray) -> np.ndarray:
+    """How often runs of three bytes fall in each hash bucket, upper case folded.
+
+    The scale is logarithmic, so that the letters of one word repeated often do not outweigh everything else.
+    """
+    if len(raw) < 3:
+        return np.zeros(GRAM_BUCKETS)
+    folded = FOLDED[raw]
+    codes = ((folded[:-2] << 16 | folded[1:-1] << 8 | folded[2:]) * np.uint32(2654435761)) >> np.uint32(25)
+    return np.log1p(np.bincount(codes, minlength=GRAM_BUCKETS) * (GRAM_BUCKETS / len(codes)))
+
+
+def _repetition(text: str) -> list[float]:
+    """Share of distinct words, the same on a logarithmic scale that long texts do not lower, and share of words equal to the one before."""
+    words = text.lower().split()
+    if len(words) < 2:
+        return [1.0, 1.0, 0.0]
+    distinct = len(set(words))
+    return [distinct / len(words), float(np.log(distinct) / np.log(len(words))), sum(map(eq, words, islice(words, 1, None))) / (len(words) - 1)]
 
 
 def views(text: str) -> tuple[list[float], list[float]]:
@@ -47,7 +74,8 @@ def views(text: str) -> tuple[list[float], list[float]]:
     pairs = np.bincount(classes[:-1] * np.uint8(8) + classes[1:], minlength=PAIR_BUCKETS) if len(raw) > 1 else np.zeros(PAIR_BUCKETS)
     lines, words = 1 + text.count("\n"), 1 + int((classes == 3).sum())
     layout = [np.log1p(len(raw)), np.log1p(lines), np.log(size / lines), np.log(size / words), len(text) / size]
-    return (pairs / size).tolist(), [float(x) for x in layout]
+    content = [*(pairs / size).tolist(), *_gram_rates(raw).tolist(), *_repetition(text)]
+    return content, [float(x) for x in layout]
 
 
 def features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -111,15 +139,13 @@ def train(seen: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col:
             break
         bar = float(np.log(CERTAIN / (1 - CERTAIN)))
         for teacher, pupil in (("content", "page"), ("page", "content")):
-            odds = _log_odds(teacher, models[teacher])
-            certain = pool.withColumn("odds", odds).filter(F.abs("odds") > bar).withColumn("label", (F.col("odds") > 0).cast("double"))
+            odds, own = _log_odds(teacher, models[teacher]), _log_odds(pupil, models[pupil])
+            certain = pool.withColumn("odds", odds).filter((F.abs("odds") > bar) & (F.col("odds") * own > 0)).withColumn(
+                "label", (F.col("odds") > 0).cast("double"))
             lessons[pupil] = written(taught.unionByName(_bounded(certain, MAX_TEACHING_ROWS).drop("odds")), "lessons")
-    calibrated = []
-    scored = judged.select("label", *[F.array(_log_odds(view, models[view])).alias(view) for view in models])
-    for view in models:
-        (slope,), shift = _fit(scored, view)
-        calibrated.append(_log_odds(view, models[view]) * slope + shift)
-    return (calibrated[0] + calibrated[1]) / 2
+    both = F.array(*[_log_odds(view, models[view]) for view in models])
+    weights, shift = _fit(judged.select("label", both.alias("both")), "both")
+    return sum((_log_odds(view, models[view]) * weight for view, weight in zip(models, weights)), F.lit(shift))
 
 
 def score_quality(seen: DataFrame, log_odds: Column) -> DataFrame:

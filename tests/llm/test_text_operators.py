@@ -145,6 +145,21 @@ def test_quality_of_labelled_documents(spark):
     assert right > 0.95
 
 
+def test_quality_finds_each_kind_of_junk(spark):
+    text = F.col("text")
+    kind = F.when(text.rlike(r"(?i)(\b\S+)( \1){4}"), "repeated word").when(text.rlike(r"!! \S+!! "), "shouting").when(
+        text.rlike(r"\S \| \S+ \| \S"), "separators").when(text.rlike(r"([#&$%*])\1\1 \S+([#&$%*])\2\2"), "symbols")
+    folder = sf_dir("sf0.1")  # dozens of held-out documents of each kind
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("test")), F.lit(4)) == 0
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    seen = quality.written(quality.features(docs), "quality-test")
+    got = quality.score_quality(seen, quality.train(seen, labels.filter(~held_out))).select("doc_id", "good")
+    junk = got.join(labels.filter(held_out & (F.col("quality") == 0)), "doc_id").join(docs.select("doc_id", kind.alias("kind")), "doc_id")
+    caught = {row.kind: row.share for row in junk.filter("kind is not null").groupBy("kind").agg(F.avg((~F.col("good")).cast("int")).alias("share")).collect()}
+    assert len(caught) == 4 and min(caught.values()) >= 0.9, caught
+
+
 def test_quality_without_labels_keeps_everything(spark, docs):
     docs = docs.withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("s")})
     seen = quality.features(docs, keep="*")
