@@ -80,12 +80,18 @@ def views(text: str) -> tuple[list[float], list[float]]:
 
 def features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
              source_col: str = "source", keep: str | None = None) -> DataFrame:
-    """``row`` (the kept columns), ``doc_id`` and the two views ``content`` and ``page`` of every document."""
+    """``row`` (the kept columns), ``doc_id`` and the two views ``content`` and ``page`` of every document.
+
+    The size of a source is its number of documents in ``docs``; an unknown source has size 0.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     one_of = lambda name, n: F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: (F.pmod(F.xxhash64(F.col(name)), F.lit(n)) == i).cast("double"))
     rows = docs.select(
         F.struct(keep or id_col).alias("row"), F.col(id_col).alias("doc_id"), text.alias("text"),
-        F.concat(one_of(lang_col, 8), one_of(source_col, 16)).alias("origin"))
+        F.concat(one_of(lang_col, 8), one_of(source_col, 16)).alias("origin"), F.col(source_col).alias("source"))
+    sizes = written(docs.groupBy(F.col(source_col).alias("source")).agg(F.log1p(F.count("*")).alias("size")), "source-sizes")
+    rows = rows.join(sizes.filter("source is not null"), "source", "left").select(
+        "row", "doc_id", "text", F.concat("origin", F.array(F.coalesce("size", F.lit(0.0)))).alias("origin"))
     schema = T.StructType([rows.schema["row"], rows.schema["doc_id"], *T.StructType.fromDDL("content array<float>, layout array<double>"), rows.schema["origin"]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """The text operators against plain Python, on small rows with NULL, empty, repeated and odd texts."""
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -160,6 +161,13 @@ def test_quality_finds_each_kind_of_junk(spark):
     assert len(caught) == 4 and min(caught.values()) >= 0.9, caught
 
 
+def test_page_view_holds_the_size_of_the_source(spark):
+    rows = [(1, "x", "en", "big"), (2, "y", "en", "big"), (3, None, None, "small"), (4, "z", "en", None)]
+    seen = quality.features(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), keep="*")
+    assert {row.doc_id: round(math.expm1(row.page[-1])) for row in seen.collect()} == {1: 2, 2: 2, 3: 1, 4: 0}
+    assert seen.select("row.*").columns == ["doc_id", "text", "lang", "source"]
+
+
 def test_quality_without_labels_keeps_everything(spark, docs):
     docs = docs.withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("s")})
     seen = quality.features(docs, keep="*")
