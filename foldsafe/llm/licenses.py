@@ -8,6 +8,9 @@ known licence texts and notices. Nothing is matched in part: a changed word is a
 
 from __future__ import annotations
 
+import json
+import pkgutil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,9 +82,15 @@ def _one_line(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s+", " "))
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """``(license, text)`` of whole licences; one licence can have several texts in use, such as with and without a title."""
+    lines = pkgutil.get_data(__package__, "license_texts.jsonl").decode("utf-8").split("\n")
+    return [(row["license"], row["text"]) for row in map(json.loads, filter(None, lines))]
+
+
 def known_licences(spark: SparkSession, texts: dict[str, str] | None = None) -> DataFrame:
     """``(digest, license)`` of the given texts, by default full texts and one-sentence notices."""
-    rows = list(texts.items()) if texts is not None else [("MIT", MIT_TEXT), ("ISC", ISC_TEXT)] + [
+    rows = list(texts.items()) if texts is not None else [("MIT", MIT_TEXT), ("ISC", ISC_TEXT), *full_texts()] + [
         (name, notice.format(said)) for name, names in NAMES for said in [name, *names] for notice in NOTICES]
     known = spark.createDataFrame(rows, "license string, text string")
     return known.select(F.xxhash64(_one_line(canonical(F.col("text")))).alias("digest"), "license").dropDuplicates(["digest"])

@@ -207,6 +207,16 @@ def test_licences_of_whole_texts_and_lines(spark):
     assert got == {1: (["MIT"], True), 2: (["Apache-2.0"], False), 3: ([], False), 4: ([], False), 5: (["MIT"], True), 6: ([], False)}
 
 
+def test_whole_licences_are_found(spark):
+    texts = licenses.full_texts()
+    assert {"Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Zlib", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1",
+            "LGPL-3.0", "CC0-1.0", "CC-BY-SA-4.0"} == {name for name, _ in texts}
+    rows = [(i, "Copyright (c) 2021 somebody\n\n" + text.replace(" ", "  ").replace("[yyyy] [name of copyright owner]", "2021 somebody"))
+            for i, (_, text) in enumerate(texts)]
+    got = rows_of(licenses.scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), licenses.known_licences(spark)))
+    assert all(got[i].whole_text and name in got[i].licenses for i, (name, _) in enumerate(texts))
+
+
 def test_shards_keep_copies_together_and_sizes_near(spark, docs):
     big = spark.read.parquet(f"{sf_dir()}/documents.parquet").select("doc_id", "text")
     got = sharding.shard_documents(big).toPandas()
