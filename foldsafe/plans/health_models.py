@@ -23,8 +23,8 @@ FOLDS, SEED = 5, 42
 K = len(HEALTH_CLASSES)
 MISSING_FILL = -1.0
 ADV_FOLDS = 3
-# Clip range of density-ratio weights.
-WEIGHT_CLIP = (0.1, 10.0)
+# Clip range of density ratios, before they are divided by their mean.
+WEIGHT_CLIP = (0.25, 4.0)
 
 
 def _coded(rows: DataFrame) -> DataFrame:
@@ -155,14 +155,27 @@ def adversarial_validation(spark: SparkSession, root: str) -> DataFrame:
     return ranked.unionByName(auc)
 
 
+def density_ratios(spark: SparkSession, root: str) -> tuple[DataFrame, dict[str, float], float]:
+    """``(id, p_test, weight)`` of every training row, the mean importance of each feature, and the ROC AUC.
+
+    The weight is the clipped ratio of being a test row to being a training row, by a classifier that did
+    not see the row, divided by its mean, so that weights average 1.
+    """
+    scored, importances = _adversarial(spark, root)
+    scored = scored.checkpoint()
+    ratio = F.least(F.greatest(F.try_divide(F.col("p_test"), 1 - F.col("p_test")), F.lit(WEIGHT_CLIP[0])), F.lit(WEIGHT_CLIP[1]))
+    train = scored.filter(F.col("label") == 0).select("id", "p_test", F.coalesce(ratio, F.lit(WEIGHT_CLIP[1])).alias("ratio"))
+    mean = train.agg(F.avg("ratio")).scalar()
+    importance = {}
+    for name, _, value in importances:
+        importance[name] = importance.get(name, 0.0) + value / ADV_FOLDS
+    auc = mx.roc_auc(scored, "label", "p_test").first()["auc"]
+    return train.select("id", "p_test", (F.col("ratio") / mean).alias("weight")), importance, auc
+
+
 def density_ratio_weights(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows weighted by clipped out-of-fold test-versus-train odds times n_train / n_test."""
-    scored, _ = _adversarial(spark, root)
-    counts = scored.agg(F.count_if(F.col("label") == 0).alias("n0"), F.count_if(F.col("label") == 1).alias("n1"))
-    ratio = counts.select(F.col("n0") / F.col("n1")).scalar()
-    p = F.least(F.greatest(F.col("p_test"), F.lit(1e-6)), F.lit(1 - 1e-6))
-    w = F.least(F.greatest(p / (1 - p) * ratio, F.lit(WEIGHT_CLIP[0])), F.lit(WEIGHT_CLIP[1]))
-    return scored.filter(F.col("label") == 0).select("id", F.col("p_test"), w.alias("weight"))
+    """Training rows weighted towards the test population."""
+    return density_ratios(spark, root)[0]
 
 
 def _fit_network(design: DataFrame, f: int, hidden: int, max_iter: int):

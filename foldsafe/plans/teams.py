@@ -349,6 +349,7 @@ def history_features(spark: SparkSession, root: str) -> DataFrame:
         F.when(F.size(m) > 0, F.aggregate(m, F.lit(0.0), lambda a, x: a + x) / F.size(m))
         .otherwise(F.lit(DEFAULT_MATCHES)).alias("matches_mean"),
         F.when(has, F.col("year") - F.element_at(h, -1)["year"]).otherwise(F.lit(DEFAULT_YEARS_SINCE)).cast("int").alias("years_since"),
+        ranks.alias("stage_ranks"),
         F.when(has_r, F.element_at(ranks, -1)).otherwise(F.lit(0.0)).alias("stage_last"),
         F.when(has_r, F.array_max(ranks)).otherwise(F.lit(0.0)).alias("stage_best"),
         F.when(has_r, F.aggregate(ranks, F.lit(0.0), lambda a, x: a + x) / nr).otherwise(F.lit(0.0)).alias("stage_mean"),
@@ -406,34 +407,48 @@ def _quota_label(pos: Column, group_rows: Column) -> Column:
     return out.otherwise(F.lit("group"))
 
 
-def team_goal_walk_forward(spark: SparkSession, root: str, valid_years=VALID_YEARS) -> DataFrame:
-    """Per validation year: RMSE of the shrinkage goal forecast, and accuracy and support-weighted
-    F1 of the quota stage labels assigned in forecast order within each confederation edition."""
-    feats = history_features(spark, root).filter(F.col("year").isin(list(valid_years)))
+def goal_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """History features of every row with ``pred_goals``, the shrinkage forecast, and ``truth``, its mapped stage."""
     winners = load(spark, root, "tournaments").select("tournament_id", "winner_code")
-    seasons = load(spark, root, "team_seasons").select("season_id", "team_code", "tournament_id").join(winners, "tournament_id", "left")
+    seasons = load(spark, root, "team_seasons").select("season_id", "country", "team_code", "tournament_id").join(winners, "tournament_id", "left")
     won = F.coalesce(F.col("team_code") == F.col("winner_code"), F.lit(False))
     pred = W_LAST3 * F.col("goals_last3") + W_MEAN * F.col("goals_mean") + W_PRIOR * F.col("conf_prior")
-    rows = feats.join(seasons, "season_id").select(
-        "season_id", "confederation_name", "year", "total_goals", pred.alias("pred_goals"),
-        _stage_label(F.col("stage_reached"), won).alias("truth"),
-    )
-    grp = Window.partitionBy("confederation_name", "year")
-    ranked = rows.withColumn("_pos", F.row_number().over(grp.orderBy(F.col("pred_goals").desc(), F.col("season_id").asc()))) \
-        .withColumn("_n", F.count(F.lit(1)).over(grp))
-    labelled = ranked.withColumn("pred", _quota_label(F.col("_pos"), F.col("_n")))
-    rmse = labelled.filter(F.col("total_goals").isNotNull()).groupBy("year").agg(
-        F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(F.pow(F.col("pred_goals") - F.col("total_goals"), 2))).alias("rmse"))
+    return history_features(spark, root).join(seasons, "season_id").withColumn("pred_goals", pred).withColumn(
+        "truth", _stage_label(F.col("stage_reached"), won))
+
+
+def stage_scores(labelled: DataFrame, by: list[str]) -> DataFrame:
+    """Accuracy and support-weighted F1 of ``pred`` against ``truth``, over rows with a true label; labels are
+    the union of both, and 0/0 counts 0."""
     scored = labelled.filter(F.col("truth").isNotNull())
-    true_n = scored.groupBy("year", F.col("truth").alias("label")).agg(F.count(F.lit(1)).alias("support"))
-    pred_n = scored.groupBy("year", F.col("pred").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))
-    hit_n = scored.filter(F.col("truth") == F.col("pred")).groupBy("year", F.col("truth").alias("label")).agg(F.count(F.lit(1)).alias("tp"))
-    per_label = true_n.join(pred_n, ["year", "label"], "full").join(hit_n, ["year", "label"], "left").fillna(0, ["support", "predicted", "tp"])
+    true_n = scored.groupBy(*by, F.col("truth").alias("label")).agg(F.count(F.lit(1)).alias("support"))
+    pred_n = scored.groupBy(*by, F.col("pred").alias("label")).agg(F.count(F.lit(1)).alias("predicted"))
+    hit_n = scored.filter(F.col("truth") == F.col("pred")).groupBy(*by, F.col("truth").alias("label")).agg(F.count(F.lit(1)).alias("tp"))
+    per_label = true_n.join(pred_n, [*by, "label"], "full").join(hit_n, [*by, "label"], "left").fillna(0, ["support", "predicted", "tp"])
     f1 = F.when(F.col("support") + F.col("predicted") > 0, 2.0 * F.col("tp") / (F.col("support") + F.col("predicted"))).otherwise(0.0)
-    cls = per_label.groupBy("year").agg(
+    return per_label.groupBy(*by).agg(
         (F.sum(F.col("tp")) / F.sum("support")).alias("accuracy"),
         (F.sum(f1 * F.col("support")) / F.sum("support")).alias("weighted_f1"),
     )
-    return rmse.join(cls, "year", "left").select(
+
+
+def quota_labels(rows: DataFrame) -> DataFrame:
+    """Rows with ``pred``, the stage label by rank of ``pred_goals`` within each confederation's edition."""
+    grp = Window.partitionBy("confederation_name", "year")
+    return rows.withColumn("_pos", F.row_number().over(grp.orderBy(F.col("pred_goals").desc(), F.col("season_id").asc()))) \
+        .withColumn("_n", F.count(F.lit(1)).over(grp)).withColumn("pred", _quota_label(F.col("_pos"), F.col("_n"))).drop("_pos", "_n")
+
+
+def goal_errors(rows: DataFrame, by: list[str]) -> DataFrame:
+    """All rows counted, and the RMSE of ``pred_goals`` over those with known goals."""
+    return rows.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"), F.sqrt(F.avg(F.pow(F.col("pred_goals") - F.col("total_goals"), 2))).alias("rmse"))
+
+
+def team_goal_walk_forward(spark: SparkSession, root: str, valid_years=VALID_YEARS) -> DataFrame:
+    """Per validation year: RMSE of the shrinkage goal forecast, and accuracy and support-weighted
+    F1 of the quota stage labels assigned in forecast order within each confederation edition."""
+    labelled = quota_labels(goal_forecasts(spark, root).filter(F.col("year").isin(list(valid_years))))
+    return goal_errors(labelled, ["year"]).join(stage_scores(labelled, ["year"]), "year", "left").select(
         F.col("year").cast("int"), F.col("rows").cast("long"), "rmse", "accuracy", "weighted_f1"
     )

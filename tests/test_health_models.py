@@ -41,4 +41,5 @@ def test_adversarial_and_weights(spark):
     w = hm.density_ratio_weights(spark, root)
     n_train = duck(root).execute("SELECT count(*) FROM health_train").fetchone()[0]
     assert w.count() == n_train
-    assert w.filter(~F.col("weight").between(*hm.WEIGHT_CLIP)).count() == 0
+    least, most, mean = w.agg(F.min("weight"), F.max("weight"), F.avg("weight")).first()
+    assert mean == pytest.approx(1) and 0 < least and most / least <= hm.WEIGHT_CLIP[1] / hm.WEIGHT_CLIP[0] + 1e-9

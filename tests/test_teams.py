@@ -90,7 +90,7 @@ def _walk_forward_by_hand(root):
             sup = sum(t == c for t, _ in lab)
             prd = sum(p == c for _, p in lab)
             f1 += sup * (2 * tp / (sup + prd) if sup + prd else 0.0)
-        out[year] = (len(scored), rmse, acc, f1 / len(lab))
+        out[year] = (len(rs), rmse, acc, f1 / len(lab))
     return out
 
 
