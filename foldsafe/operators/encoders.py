@@ -389,13 +389,14 @@ def common_value_codes(left: DataFrame, right: DataFrame, cols: Sequence[str]) -
     return sorted_codes(lv.intersect(rv), "feature", "value")
 
 
-def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], unknown: int = 0) -> DataFrame:
-    """Replace each category by its code from a ``(feature, value, code)`` table; unknown -> ``unknown``."""
+def apply_codes(df: DataFrame, codes: DataFrame, cols: Sequence[str], unknown: int = 0, suffix: str = "") -> DataFrame:
+    """Each category's code from a ``(feature, value, code)`` table, in its place or in a column with a ``suffix``;
+    values without a code, and NULL, become ``unknown``."""
     out = df
     for c in cols:
         m = codes.filter(F.col("feature") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}"))
         out = out.join(m, out[c] == m[f"_v_{c}"], "left").withColumn(
-            c, F.coalesce(F.col(f"_code_{c}"), F.lit(unknown)).cast("int")
+            f"{c}{suffix}", F.coalesce(F.col(f"_code_{c}"), F.lit(unknown)).cast("int")
         ).drop(f"_v_{c}", f"_code_{c}")
     return out
 

@@ -259,23 +259,28 @@ SELECT h.id, t.n / (t.k * c.nc) AS weight FROM health_train h JOIN c USING (heal
 """
 
 
-def neural_input_features(spark: SparkSession, root: str) -> DataFrame:
-    """Robust-scaled (median / IQR, fallbacks), smoothly bounded, periodic and L2-normalised
-    numeric health features, fitted on the training rows, for every row of both tables."""
-    both = _both(spark, root)
-    stats = enc.robust_scale_stats(both.filter(F.col("split") == "train"), HEALTH_NUMERIC)
+def neural_inputs(rows: DataFrame, fit: DataFrame) -> DataFrame:
+    """Rows with ``bounded``, ``periodic`` and ``normalised`` numeric features, scaled by the rows of ``fit``."""
+    stats = enc.robust_scale_stats(fit, HEALTH_NUMERIC)
     wide = stats.withColumn("column", F.concat(F.lit("st_"), "column")).groupBy().pivot(
         "column", [f"st_{c}" for c in HEALTH_NUMERIC]
     ).agg(F.first(F.struct("median", "iqr", "half_range")))
     # One row of per-column statistics: a fixed-size broadcast.
-    j = with_constants(both, wide)
+    j = with_constants(rows, wide)
     bounded = [
         fx.smooth_bound(enc.robust_scaled(F.col(c), F.col(f"st_{c}.median"), F.col(f"st_{c}.iqr"), F.col(f"st_{c}.half_range")))
         for c in HEALTH_NUMERIC
     ]
-    out = j.select("split", "id", F.array(*bounded).alias("bounded"))
+    out = j.select(*rows.columns, F.array(*bounded).alias("bounded"))
     periodic = F.flatten(F.transform("bounded", lambda b: F.array(*fx.periodic_terms(b))))
-    return out.select("split", "id", "bounded", periodic.alias("periodic"), fx.l2_normalize_array(F.col("bounded")).alias("normalised"))
+    return out.select("*", periodic.alias("periodic"), fx.l2_normalize_array(F.col("bounded")).alias("normalised"))
+
+
+def neural_input_features(spark: SparkSession, root: str) -> DataFrame:
+    """Robust-scaled (median / IQR, fallbacks), smoothly bounded, periodic and L2-normalised
+    numeric health features, fitted on the training rows, for every row of both tables."""
+    both = _both(spark, root)
+    return neural_inputs(both, both.filter(F.col("split") == "train")).select("split", "id", "bounded", "periodic", "normalised")
 
 
 def _neural_sql() -> str:

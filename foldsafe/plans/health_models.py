@@ -18,6 +18,7 @@ from ..operators import splits
 from ..session import checkpoint_root, run_folder
 from ..sources.archive import archive_predictions
 from ..sources.tables import HEALTH_CATEGORICAL, HEALTH_CLASSES, HEALTH_NUMERIC, HEALTH_TARGET, load
+from .health import neural_inputs
 
 FOLDS, SEED = 5, 42
 K = len(HEALTH_CLASSES)
@@ -29,8 +30,7 @@ WEIGHT_CLIP = (0.25, 4.0)
 
 def _coded(rows: DataFrame) -> DataFrame:
     """Category codes from one label-free vocabulary over all rows; NULL is code 0."""
-    coded = rows.select("*", *[F.col(c).alias(f"{c}_code") for c in HEALTH_CATEGORICAL])
-    return enc.apply_codes(coded, enc.shared_vocabulary([rows], HEALTH_CATEGORICAL), [f"{c}_code" for c in HEALTH_CATEGORICAL])
+    return enc.apply_codes(rows, enc.shared_vocabulary([rows], HEALTH_CATEGORICAL), HEALTH_CATEGORICAL, suffix="_code")
 
 
 def health_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -178,45 +178,44 @@ def density_ratio_weights(spark: SparkSession, root: str) -> DataFrame:
     return density_ratios(spark, root)[0]
 
 
+def network_inputs(design: DataFrame, f: int) -> DataFrame:
+    """Rows with ``inputs``, an array of all network inputs of outer fold ``f``: bounded, periodic and normalised
+    numerics, one-vs-rest target means, and codes of values common to training and test rows.
+
+    Scales, target means and codes come from the training rows of the other folds.
+    """
+    fit = design.filter(F.col("fold").between(0, FOLDS - 1) & (F.col("fold") != f))
+    codes = enc.common_value_codes(fit, design.filter(F.col("split") == "test"), HEALTH_CATEGORICAL)
+    rows = enc.apply_codes(design, codes, HEALTH_CATEGORICAL, suffix="_common")
+    means = [F.element_at(f"{c}__key_c{j}_te", f + 1) for c in HEALTH_CATEGORICAL for j in range(K)]
+    return neural_inputs(rows, fit).select(
+        "id", "split", "fold", F.col("y").cast("double").alias("label"),
+        F.concat("bounded", "periodic", "normalised", F.array(*means, *[F.col(f"{c}_common").cast("double") for c in HEALTH_CATEGORICAL])).alias("inputs"))
+
+
 def _fit_network(design: DataFrame, f: int, hidden: int, max_iter: int):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import MultilayerPerceptronClassifier
-    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    te = [(f"{c}_te{j}", F.element_at(f"{c}__key_c{j}_te", f + 1)) for c in HEALTH_CATEGORICAL for j in range(K)]
-    common = [(f"{c}_common", F.col(f"{c}_common").cast("double")) for c in HEALTH_CATEGORICAL]
-    frame = design.select("id", "split", "fold", F.col("y").cast("double").alias("label"),
-                          *[F.col(c).cast("double").alias(c) for c in HEALTH_NUMERIC], *[c.alias(n) for n, c in te + common])
-    filled = [f"{c}_filled" for c in HEALTH_NUMERIC]
-    inputs = filled + [n for n, _ in te + common]
-    net = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", layers=[len(inputs), hidden, K],
-                                         maxIter=max_iter, seed=SEED + f)
-    # Median fill and scaling are pipeline stages, so they are fitted on this fold's training rows.
-    model = Pipeline(stages=[
-        Imputer(inputCols=HEALTH_NUMERIC, outputCols=filled, strategy="median"),
-        VectorAssembler(inputCols=inputs, outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-        net,
-    ]).fit(frame.filter(F.col("fold").between(0, FOLDS - 1) & (F.col("fold") != f)))
+    from pyspark.ml.feature import StandardScaler
+    from pyspark.ml.functions import array_to_vector, vector_to_array
+
+    frame = network_inputs(design, f).withColumn("_raw", array_to_vector("inputs")).checkpoint()
+    width = frame.select(F.size("inputs")).first()[0]
+    net = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", layers=[width, hidden, K], maxIter=max_iter, seed=SEED + f)
+    model = Pipeline(stages=[StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True), net]).fit(
+        frame.filter(F.col("fold").between(0, FOLDS - 1) & (F.col("fold") != f)))
     scored = model.transform(frame.filter((F.col("fold") == f) | (F.col("fold") < 0)))
     return scored.select("id", "split", "fold", "label", vector_to_array("probability").alias("proba"))
 
 
 def neural_oof_training(spark: SparkSession, root: str, out_dir: str | None = None, model_name: str = "h_mlp_spark",
                         hidden: int = 16, max_iter: int = 200) -> DataFrame:
-    """A multilayer perceptron per fold on one-vs-rest target means, codes of values common to
-    training and test rows (others 0), and median-filled standardised numerics; archives
-    out-of-fold and test (mean of the fold models) probability vectors."""
+    """A multilayer perceptron per fold on inputs fitted on its training folds; archives out-of-fold
+    and test (mean of the fold models) probability vectors."""
     out_dir = out_dir or run_folder(spark, "neural_oof")
     design = health_design(spark, root)
-    train_rows, test_rows = design.filter(F.col("split") == "oof"), design.filter(F.col("split") == "test")
-    codes = enc.common_value_codes(train_rows, test_rows, HEALTH_CATEGORICAL)
-    coded = enc.apply_codes(design.select("*", *[F.col(c).alias(f"{c}_common") for c in HEALTH_CATEGORICAL]), codes,
-                            [f"{c}_common" for c in HEALTH_CATEGORICAL])
-    coded = coded.checkpoint()
     with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-        parts = list(pool.map(lambda f: _fit_network(coded, f, hidden, max_iter), range(FOLDS)))
+        parts = list(pool.map(lambda f: _fit_network(design, f, hidden, max_iter), range(FOLDS)))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)

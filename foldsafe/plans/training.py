@@ -79,8 +79,7 @@ def binary_design(spark: SparkSession, root: str, k: int = FOLDS) -> DataFrame:
 
 
 def _with_codes(rows: DataFrame, vocab: DataFrame) -> DataFrame:
-    coded = rows.select("*", *[F.col(c).alias(f"{c}_code") for c in USAGE_CATEGORICAL])
-    return enc.apply_codes(coded, vocab, [f"{c}_code" for c in USAGE_CATEGORICAL])
+    return enc.apply_codes(rows, vocab, USAGE_CATEGORICAL, suffix="_code")
 
 
 def _raw_inputs(cols: Sequence[str]) -> list[tuple[str, Column]]:

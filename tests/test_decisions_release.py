@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from foldsafe.plans import decisions, release
+from foldsafe.plans import decisions, release, survey
 
 from .conftest import assert_same_rows, duck, sf_dir
 
@@ -132,3 +132,32 @@ def test_accept_or_fallback_runs(spark):
     r = decisions.accept_or_fallback(spark, sf_dir("sf0.01")).collect()
     assert len(r) == 1
     assert r[0].chosen == ("tuned" if r[0].tuned_score >= r[0].baseline_score else "baseline")
+
+
+def test_ids_outside_the_template_move_no_rank(spark, tmp_path):
+    """Scores of test rows that the template lacks are dropped before ranking."""
+    root = sf_dir("sf0.01")
+    for name in ("model_scores", "usage_test"):
+        rows = spark.read.parquet(f"{root}/{name}.parquet")
+        (rows.filter("id % 3 > 0") if name == "usage_test" else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = [row.addicted_label for row in release.publish_binary_submission(spark, str(tmp_path), out_dir=f"{tmp_path}/run").collect()]
+    assert max(got) > 0.99 and sum(got) / len(got) == pytest.approx(0.5, abs=1 / len(got))
+
+
+def test_registered_seal_opens_once(spark, tmp_path):
+    """With a lasting output folder the whole job refuses a second run."""
+    spark.conf.set("spark.foldsafe.outputDir", str(tmp_path))
+    try:
+        assert release.sealed_holdout_evaluation(spark, sf_dir("odd")).count() == 3
+        with pytest.raises(RuntimeError):
+            release.sealed_holdout_evaluation(spark, sf_dir("odd"))
+    finally:
+        spark.conf.unset("spark.foldsafe.outputDir")
+
+
+def test_alignment_problems_fail_the_caller(spark):
+    """Made-up problem row."""
+    problems = spark.createDataFrame([("in_both", 7)], "problem string, id long")
+    survey.assert_aligned(problems.filter("id = 8"))
+    with pytest.raises(ValueError, match="in_both"):
+        survey.assert_aligned(problems)

@@ -43,3 +43,19 @@ def test_adversarial_and_weights(spark):
     assert w.count() == n_train
     least, most, mean = w.agg(F.min("weight"), F.max("weight"), F.avg("weight")).first()
     assert mean == pytest.approx(1) and 0 < least and most / least <= hm.WEIGHT_CLIP[1] / hm.WEIGHT_CLIP[0] + 1e-9
+
+
+def test_held_out_rows_change_no_network_input(spark):
+    """Held-out rows of fold 0, changed here, leave the inputs of all other rows as they are."""
+    design = hm.health_design(spark, sf_dir("odd")).checkpoint()
+    held = F.col("fold") == 0
+    changed = design.withColumns({"bmi": F.when(held, F.col("bmi") * 100).otherwise(F.col("bmi")),
+                                  "diet_type": F.when(held, "never seen").otherwise(F.col("diet_type"))})
+    inputs = [{(r.split, r.id): r.inputs for r in hm.network_inputs(d, 0).filter("fold <> 0").collect()} for d in (design, changed)]
+    assert inputs[0] == inputs[1]
+    assert any(row[-1] > 0 for row in inputs[0].values())
+
+
+def test_category_codes_tell_values_apart(spark):
+    rows = hm.health_rows(spark, sf_dir("odd"))
+    assert rows.select("gender_code", "gender").distinct().groupBy("gender_code").count().filter("count > 1").count() == 0
