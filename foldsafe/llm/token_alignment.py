@@ -140,9 +140,12 @@ class Aligner:
         groups = [b"".join(self.written.take(line[at:min(at + SPELLED_TOKENS, end)]).tobytes() for at in range(start, end, SPELLED_TOKENS))[:-1].decode()
                   for start, end in zip(cuts, cuts[1:])]
 
-        links, times = np.unique(np.stack([group_row, a[last_a] << 32 | b[last_b]]), axis=1, return_counts=True) if len(last_a) else (np.zeros((2, 0), np.int64), [])
-        starts = np.append(0, np.cumsum(np.bincount(links[0], minlength=len(rows))))
-        pairs = pa.StructArray.from_arrays([pa.array(links[1]), pa.array(times, pa.int64())], ["link", "times"])
+        kinds_a, kinds_b = len(self.a.starts), len(self.b.starts)
+        linked, times = np.unique((group_row * kinds_a + a[last_a]) * kinds_b + b[last_b], return_counts=True)
+        linked, of_b = np.divmod(linked, kinds_b)
+        of_row, of_a = np.divmod(linked, kinds_a)
+        starts = np.append(0, np.cumsum(np.bincount(of_row, minlength=len(rows))))
+        pairs = pa.StructArray.from_arrays([pa.array(of_a << 32 | of_b), pa.array(times, pa.int64())], ["link", "times"])
         return [pa.array(n_a), pa.array(n_b), pa.array(n_groups, pa.int64()), pa.array(groups, pa.string()),
                 pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pairs)]
 
