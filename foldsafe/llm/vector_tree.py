@@ -24,7 +24,8 @@ from .frames import table, written
 SAMPLE_ROWS = 16_384
 CALIBRATION_QUERIES = 256
 BRANCHES = 8
-LEAF_SAMPLE = 256
+LEAF_SAMPLE = 512
+FIRST_VISITS = 2
 WANTED_RECALL = 0.95
 BLOCK_ROWS = 8_192
 ROUNDS = 12
@@ -121,7 +122,7 @@ def _collected(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return found["row"].to_numpy(), _matrix(pa.concat_arrays(found["vector"].chunks or [pa.array([], pa.list_(pa.float64()))]))
 
 
-def _best(row: np.ndarray, queries: np.ndarray, own: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best(queries: np.ndarray, own: np.ndarray, row: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each query's k best vectors: query, vector and score. Equal vectors score alike, ties go to the smaller id."""
     rough = queries @ vectors.T
     bar = np.partition(rough, -min(k + 1, len(ids)), axis=1)[:, -min(k + 1, len(ids))]
@@ -151,7 +152,7 @@ def calibrated_visits(tree: Tree, indexed: DataFrame, queries: DataFrame, k: int
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row, ids, leaf = (batch.column(i).to_numpy() for i in (0, 1, 3))
-            at, found, score = _best(row, sample, own, ids, _matrix(batch.column(2)), k)
+            at, found, score = _best(sample, own, row, ids, _matrix(batch.column(2)), k)
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at, row[found], ids[found], leaf[found], score)], ["asker", "row", "vec_id", "leaf", "score"])
 
     found = indexed.select("row", "vec_id", "vector", "leaf").mapInArrow(search, "asker long, row long, vec_id long, leaf int, score double")
@@ -185,28 +186,41 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, wanted_recall:
             order = tree.visits(_matrix(batch.column(2)), most)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(order), pa.list_(pa.int32()))], ["row", "vec_id", "vector", "leaves"])
 
-    routed = queries.mapInArrow(route, f"row long, vec_id long, vector {element}, leaves array<int>")
+    routed = written(queries.mapInArrow(route, f"row long, vec_id long, vector {element}, leaves array<int>"), "routes")
     sizes = F.broadcast(indexed.groupBy("leaf").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks")))  # a row a leaf
     query_blocks = max(1, -(-queries.count() // BLOCK_ROWS))
     spread = lambda blocks: F.pmod(F.xxhash64("row"), blocks)
-    index = indexed.join(sizes, "leaf").groupBy("leaf", spread(F.col("blocks")).alias("block")).agg(
-        F.collect_list(F.struct("row", "vec_id", "vector")).alias("members"))
-    asked = routed.select("row", "vec_id", "vector", F.explode("leaves").alias("leaf")).join(sizes, "leaf").select(
-        "*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).groupBy(
-        "leaf", "block", spread(F.lit(query_blocks)).alias("query_block")).agg(F.collect_list(F.struct("row", "vec_id", "vector")).alias("askers"))
+    index = written(indexed.join(sizes, "leaf").groupBy("leaf", spread(F.col("blocks")).alias("block")).agg(
+        F.collect_list(F.struct("row", "vec_id", "vector")).alias("members")), "leaf-blocks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for members, askers in zip(*batch.columns):
-                (row, ids, found_in), (own, names, asking) = ([block.values.field(i) for i in range(3)] for block in (members, askers))
-                row, ids, own, names = (x.to_numpy(zero_copy_only=False) for x in (row, ids, own, names))
-                at, found, score = _best(row, _matrix(asking), own, ids, _matrix(found_in), k)
+                row, ids, found_in = (members.values.field(i) for i in range(3))
+                own, names, asking, bar = (askers.values.field(i) for i in range(4))
+                row, ids, own, names, bar = (x.to_numpy(zero_copy_only=False) for x in (row, ids, own, names, bar))
+                at, found, score = _best(_matrix(asking), own, row, ids, _matrix(found_in), k)
+                can = score >= bar[at]
+                at, found, score = at[can], found[can], score[can]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (own[at], names[at], row[found], ids[found], score)],
                                                  ["asker", "query_id", "row", "vec_id", "score"])
 
-    pairs = index.join(asked, ["leaf", "block"]).select("members", "askers")
-    found = pairs.mapInArrow(search, "asker long, query_id long, row long, vec_id long, score double")
-    return _ranked(found, k).select("query_id", "rank", "vec_id", "score")
+    def visit(asked: DataFrame) -> DataFrame:
+        """The best rows of the leaves that ``(row, vec_id, vector, bar, leaf)`` asks for, if they score ``bar`` or more."""
+        blocks = asked.join(sizes, "leaf").select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block")).groupBy(
+            "leaf", "block", spread(F.lit(query_blocks)).alias("query_block")).agg(F.collect_list(F.struct("row", "vec_id", "vector", "bar")).alias("askers"))
+        return index.join(blocks, ["leaf", "block"]).select("members", "askers").mapInArrow(
+            search, "asker long, query_id long, row long, vec_id long, score double")
+
+    # The k best rows of the first leaves set the bar that rows of all further leaves have to reach.
+    none = F.lit(float("-inf"))
+    first = written(_ranked(visit(routed.select(
+        "row", "vec_id", "vector", none.alias("bar"), F.explode(F.slice("leaves", 1, FIRST_VISITS)).alias("leaf"))), k), "first-visits")
+    bars = first.filter(F.col("rank") == k).select(F.col("asker").alias("row"), F.col("score").alias("bar"))
+    further = visit(routed.join(bars, "row", "left").select(
+        "row", "vec_id", "vector", F.coalesce("bar", none).alias("bar"),
+        F.explode(F.slice("leaves", FIRST_VISITS + 1, max(1, most - FIRST_VISITS))).alias("leaf")))
+    return _ranked(first.drop("rank").unionByName(further), k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
