@@ -5,6 +5,7 @@ rest falls into blocks of a few thousand pieces. Several islands search each blo
 whole well-filled sequences of one parent into another, removes the sequences that hold duplicates,
 and places the displaced pieces by best fit. Between epochs the best solution of each island moves to
 the next. Islands are rows of a table, so Spark spreads them, and an epoch is written before the next.
+Each block may end with one sequence that is hardly filled, so these are packed again across blocks.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, count
 
 import numpy as np
@@ -28,7 +30,7 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from .frames import map_texts, table, written
-from .piece_tables import PieceEncoder, Ragged
+from .piece_tables import PieceEncoder, Ragged, byte_stand_ins
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -54,9 +56,7 @@ class WordEncoder(PieceEncoder):
         self.model = self.tokenizer.model
         self.split = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
         self.unusual = re.compile("[\x1c-\x1f\u0130\u0250-\U0010ffff]").search
-        # The printable stand-ins of bytes in byte-level vocabularies: printable Latin-1 stays, others follow from 256.
-        plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-        self.stand_ins = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in set(plain))}
+        self.stand_ins = byte_stand_ins()
 
     def split_usual(self, texts: pa.Array) -> pa.ListArray:
         return pc.utf8_split_whitespace(pc.utf8_lower(texts))
@@ -179,22 +179,16 @@ def evolve(sizes: list[int], population: list[Bins], capacity: int, seed: int) -
     return population
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The pieces with ``sequence_id`` and ``offset``, gapless from 0 within a sequence of at most ``capacity``.
+def _solved_blocks(blocks: DataFrame, capacity: int, number_of_blocks: int) -> DataFrame:
+    """``(block, bins)``: each block's best solution, its least filled sequence last.
 
-    ``pieces`` has a ``length`` from 1 to ``capacity``; its other columns pass through. It is read
-    several times, so it should be a written table. Repeated rows are separate pieces.
+    A block that reached the smallest possible number of sequences takes no part in later epochs.
     """
-    full = pieces.filter(F.col("length") == capacity).select(
-        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    short = pieces.filter(F.col("length") < capacity)
-    number_of_blocks = max(1, round(short.count() / BLOCK_PIECES))
-    blocks = written(
-        short.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(number_of_blocks)).alias("block"), F.struct("*").alias("item"))
-        .groupBy("block").agg(F.collect_list("item").alias("items")), "packing-blocks")
     islands = blocks.select(
         "block", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))).alias("island"), F.col("items.length").alias("sizes"),
         F.array().cast("array<array<array<int>>>").alias("population"))
+    tokens = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, size: total + size)
+    finished = []
     for epoch in range(EPOCHS):
         if epoch:  # the best solution of each island moves to the next one and replaces its worst
             elites = islands.select(
@@ -203,16 +197,44 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
                 "block", "island", "sizes", F.concat("elite", F.slice("population", 1, POPULATION - 1)).alias("population"))
         islands = written(
             islands.repartition(number_of_blocks * ISLANDS, "block", "island").mapInArrow(_epoch(capacity, epoch), islands.schema), "islands")
-    best = islands.groupBy("block").agg(F.min(F.struct(
-        F.size(F.col("population")[0]).alias("sequences"), "island", F.col("population")[0].alias("bins"))).alias("best"))
+        solved = islands.filter(F.size(F.col("population")[0]) * capacity < tokens + capacity).select("block").distinct()
+        finished.append(islands if epoch == EPOCHS - 1 else islands.join(solved, "block", "left_semi"))
+        islands = islands.join(solved, "block", "left_anti")
+        if islands.isEmpty():
+            break
+    return reduce(DataFrame.unionAll, finished).groupBy("block").agg(F.min(F.struct(
+        F.size(F.col("population")[0]).alias("sequences"), "island", F.col("population")[0].alias("bins"))).alias("best")).select(
+        "block", "best.bins")
+
+
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The pieces with ``sequence_id`` and ``offset``, gapless from 0 within a sequence of at most ``capacity``.
+
+    ``pieces`` has a ``length`` from 1 to ``capacity``; its other columns pass through. It is read
+    several times, so it should be a written table. Repeated rows are separate pieces. The least
+    filled sequences of all blocks are taken apart and packed again together, until one block is left.
+    """
+    placed = [pieces.filter(F.col("length") == capacity).select(
+        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))]
+    short, number_of_blocks = pieces.filter(F.col("length") < capacity), 0
     before = lambda items, i: F.aggregate(
         F.slice(items, 1, i), F.lit(0).cast("long"), lambda total, other: total + F.element_at("items", other + 1)["length"])
-    places = F.flatten(F.transform("best.bins", lambda items, number: F.transform(items, lambda item, i: F.struct(
-        F.element_at("items", item + 1).alias("item"), (F.shiftleft("block", 32) + number).alias("sequence_id"),
-        before(items, i).alias("offset")))))
-    placed = best.join(blocks, "block").select(places.alias("places")).select(F.explode("places").alias("placed")).select(
-        "placed.item.*", "placed.sequence_id", "placed.offset")
-    return full.unionByName(placed)
+    while number_of_blocks != 1:
+        number_of_blocks = max(1, round(short.count() / BLOCK_PIECES))
+        blocks = written(
+            short.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(number_of_blocks)).alias("block"), F.struct("*").alias("item"))
+            .groupBy("block").agg(F.collect_list("item").alias("items")), "packing-blocks")
+        solutions = written(_solved_blocks(blocks, capacity, number_of_blocks), "packing-solutions").join(blocks, "block")
+        kept = F.col("bins") if number_of_blocks == 1 else F.slice("bins", F.lit(1), F.size("bins") - 1)
+        first_id = F.shiftleft(F.lit(len(placed)).cast("long"), 56) + F.shiftleft("block", 24)
+        places = F.flatten(F.transform(kept, lambda items, number: F.transform(items, lambda item, i: F.struct(
+            F.element_at("items", item + 1).alias("item"), (first_id + number).alias("sequence_id"), before(items, i).alias("offset")))))
+        placed.append(solutions.select(places.alias("places")).select(F.explode("places").alias("placed")).select(
+            "placed.item.*", "placed.sequence_id", "placed.offset"))
+        if number_of_blocks > 1:
+            least_filled = F.transform(F.element_at("bins", -1), lambda item: F.element_at("items", item + 1))
+            short = written(solutions.select(F.explode(least_filled).alias("item")).select("item.*"), "packing-leftovers")
+    return reduce(DataFrame.unionByName, placed)
 
 
 def _epoch(capacity: int, epoch: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -224,7 +246,7 @@ def _epoch(capacity: int, epoch: int) -> Callable[[Iterator[pa.RecordBatch]], It
                 sizes = row["sizes"]
                 old = [[(sum(sizes[i] for i in items), items) for items in bins] for bins in row["population"]]
                 new = evolve(sizes, old, capacity, seed=(row["block"] * ISLANDS + row["island"]) * EPOCHS + epoch)
-                row["population"] = [[items for _, items in bins] for bins in new]
+                row["population"] = [[items for _, items in sorted(bins, key=lambda packed: -packed[0])] for bins in new]
                 yield pa.RecordBatch.from_pylist([row], batch.schema)
 
     return run

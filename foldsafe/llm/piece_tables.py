@@ -16,6 +16,12 @@ import pyarrow.compute as pc
 CACHED_PIECES = 250_000
 
 
+def byte_stand_ins() -> dict[int, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable Latin-1 stays, others follow from 256."""
+    plain = {b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174}
+    return {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in plain)}
+
+
 class Ragged:
     """Arrays of different lengths in one row; ``take`` strings the chosen ones together."""
 
@@ -26,6 +32,9 @@ class Ragged:
     def of(cls, parts: list[bytes]) -> Ragged:
         return cls(np.frombuffer(b"".join(parts), np.uint8), np.cumsum([0] + [len(part) for part in parts]))
 
+    def first(self, count: int) -> Ragged:
+        return Ragged(self.flat[: self.starts[count]].copy(), self.starts[: count + 1].copy())
+
     def take(self, chosen: np.ndarray) -> np.ndarray:
         first = self.starts[chosen]
         sizes = self.starts[chosen + 1] - first
@@ -92,9 +101,9 @@ class PieceEncoder:
         for start, end in zip(ends, ends[1:]):
             yield self.known.take(chosen[start:end])
         if len(numbers) > CACHED_PIECES:  # frequent pieces come early, so the first ones are worth keeping
-            for piece in fresh:
+            for piece in fresh[CACHED_PIECES - before:]:
                 del numbers[piece]
-            self.known = old
+            self.known = self.known.first(CACHED_PIECES)
         del lists, pieces, distinct, chosen
         pa.default_memory_pool().release_unused()
 

@@ -263,3 +263,21 @@ def test_genetic_search_beats_best_fit():
     assert len(best) <= len(start)
     assert sorted(item for _, items in best for item in items) == list(range(len(sizes)))
     assert all(load == sum(sizes[i] for i in items) <= 2048 for load, items in best)
+
+
+def test_blocks_share_their_least_filled_sequences(spark, monkeypatch):
+    """Over many blocks, pieces still take no more sequences than one block would."""
+    monkeypatch.setattr(packing, "BLOCK_PIECES", 60)
+    rows = [(i, 1 + i * 37 % 90) for i in range(1500)]
+    got = packing.pack(spark.createDataFrame(rows, "doc_id long, length long").repartition(3), capacity=100).toPandas()
+    assert sorted(zip(got.doc_id, got.length)) == rows
+    for _, sequence in got.sort_values("offset").groupby("sequence_id"):
+        assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 100
+    assert got.sequence_id.nunique() <= 1.01 * len(packing._best_fit([n for _, n in rows], [], list(range(1500)), 100))
+
+
+def test_unique_text_under_a_shared_id_stays(spark):
+    """Made-up rows: id 5 names a near copy of id 1 and a text of its own."""
+    rows = [(1, " ".join(WORDS * 40)), (5, " ".join(WORDS * 40) + " end"), (5, " ".join(WORDS[::-1] * 30)), (None, " ".join(WORDS * 40))]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(str, left.collect())) == sorted(str(row) for row in spark.createDataFrame([rows[0], rows[2], rows[3]], "doc_id long, text string").collect())
