@@ -125,7 +125,7 @@ def verified_manifest(docs: DataFrame) -> DataFrame:
     fields = [F.col(name) for name in FIELDS]
     changed = F.when(F.col("text").isNotNull(), ascii_lower(F.col("text")))
     seen = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, record_digest([*fields[:-1], changed]))
-    leaves = docs.select("doc_id", "lang", record_digest(fields).alias("digest"), seen.alias("seen"))
+    leaves = written(docs.select("doc_id", "lang", record_digest(fields).alias("digest"), seen.alias("seen")), "digests")
     siblings = F.array_join(F.transform("steps", lambda step: F.concat(step["before"], step["after"])), "")
     return build_manifest(leaves, "lang", ["doc_id"]).select(
         "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
