@@ -37,22 +37,22 @@ def _is_set(bits: Column, bit: Column) -> Column:
 
 
 class RepeatedFilter:
-    """Bloom filter of the digests that may occur more than once.
+    """Bloom filter of the digests that may occur at least ``times`` times in ``keys``.
 
     It takes 16 bits a row up to ``max_bytes``, the bound of what is broadcast. Beyond that bound
     the filter fills up and lets more rows into the shuffle.
     """
 
-    def __init__(self, keys: DataFrame, digest: str = "text_sha256", max_bytes: int = 64 << 20):
+    def __init__(self, keys: DataFrame, digest: str = "text_sha256", max_bytes: int = 64 << 20, times: int = 2):
         wanted = -(-keys.count() * BITS_PER_ROW // BLOCK_BITS)
         self.blocks = max(1, min(wanted, max_bytes * 8 // BLOCK_BITS))
         block, first, second = _slots(F.col(digest), self.blocks)
         hits = keys.select(block, F.explode(F.array_distinct(F.array(first, second))).alias("bit"))
-        repeated = hits.groupBy("block", "bit").count().filter("count > 1")
+        repeated = hits.groupBy("block", "bit").count().filter(F.col("count") >= times)
         self.bits = written(repeated.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")), "repeated-bits")
 
     def split(self, rows: DataFrame, digest: str = "text_sha256") -> tuple[DataFrame, DataFrame]:
-        """The rows that are certainly unique, and those that may have an equal."""
+        """The rows that certainly are not in the filter, and those that may be."""
         block, first, second = _slots(F.col(digest), self.blocks)
         probed = rows.withColumn("block", block).join(F.broadcast(self.bits), "block", "left")
         suspect = F.coalesce(_is_set(F.col("bits"), first) & _is_set(F.col("bits"), second), F.lit(False))

@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from .exact_dedup import RepeatedFilter
 from .frames import connected_components, map_texts, table, written
 
 SEED = 42
@@ -49,15 +50,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, code)``: the fingerprint of every whole text as a signed long."""
-    ids = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    """``(doc_id, text_hash, code)``: the fingerprint of every whole text as a signed long, and a hash that tells texts apart."""
+    ids = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [fingerprint(text.as_py(), shingle_words) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes, pa.int64())], ["doc_id", "code"])
+            codes = [fingerprint(text.as_py(), shingle_words) for text in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(codes, pa.int64())], ["doc_id", "text_hash", "code"])
 
-    return map_texts(ids, run, f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, code long")
+    return map_texts(ids, run, f"doc_id {ids.schema['doc_id'].dataType.simpleString()}, text_hash long, code long")
 
 
 def _spanning_links(codes: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -122,6 +123,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     linked like any other. Repeated rows stay, each with the same result; a component whose ids
     are all NULL has no name.
     """
+    return _named_components(docs, shingle_words, max_bits, id_col, text_col).select(
+        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _named_components(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
     coded = written(fingerprints(docs, shingle_words, id_col, text_col), "fingerprints")
     classes = written(coded.groupBy("code").agg(F.min("doc_id").alias("first_id")), "fingerprint-classes")
     roots = connected_components(close_links(classes.select("code"), max_bits))
@@ -131,20 +137,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
     by_class = written(
         classes.join(named, "code", "left").select("code", F.coalesce("component_id", "first_id").alias("component_id")),
         "component-classes")
-    return coded.join(by_class, "code").select(
-        "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+    return coded.join(by_class, "code")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each component, the one with the smallest id, with its own columns.
 
-    Rows without an id cannot be told apart by it, so all of them stay.
+    Rows without an id cannot be told apart by it, so all of them stay. A filter of the ids that go lets
+    nearly all other documents pass where they are; only rows that it may name move with their texts.
+    Different texts under one id are judged each by its own fingerprint.
     """
-    losers = near_duplicates(docs, shingle_words, max_bits, id_col, text_col).filter(
-        F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("loser"))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"))
-    return rows.join(losers, rows["doc_id"] == losers["loser"], "left_anti").select("row.*")
+    losers = written(
+        _named_components(docs, shingle_words, max_bits, id_col, text_col).filter(F.col("doc_id") != F.col("component_id")).select(
+            F.col("doc_id").alias("loser"), F.col("text_hash").alias("loser_hash")), "near-duplicates")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    clear, suspects = RepeatedFilter(losers, "loser", times=1).split(rows, "doc_id")
+    left = suspects.join(losers, (F.col("doc_id") == F.col("loser")) & (F.xxhash64("text") == F.col("loser_hash")), "left_anti")
+    return clear.select("row.*").unionAll(left.select("row.*"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
