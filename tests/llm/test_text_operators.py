@@ -266,14 +266,14 @@ def test_genetic_search_beats_best_fit():
 
 
 def test_blocks_share_their_least_filled_sequences(spark, monkeypatch):
-    """Over many blocks, pieces still take no more sequences than one block would."""
+    """25 blocks of short pieces would each leave a sequence half empty; together they leave two at most."""
     monkeypatch.setattr(packing, "BLOCK_PIECES", 60)
-    rows = [(i, 1 + i * 37 % 90) for i in range(1500)]
+    rows = [(i, 1 + i * 37 % 20) for i in range(1500)]
     got = packing.pack(spark.createDataFrame(rows, "doc_id long, length long").repartition(3), capacity=100).toPandas()
     assert sorted(zip(got.doc_id, got.length)) == rows
     for _, sequence in got.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 100
-    assert got.sequence_id.nunique() <= 1.01 * len(packing._best_fit([n for _, n in rows], [], list(range(1500)), 100))
+    assert got.sequence_id.nunique() <= -(-got.length.sum() // 100) + 2
 
 
 def test_unique_text_under_a_shared_id_stays(spark):
