@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.blending import logit
@@ -59,32 +59,42 @@ def stack_meta_model(spark: SparkSession, root: str, models=USAGE_COMPONENTS) ->
     return out
 
 
-def cluster_features(spark: SparkSession, root: str, k: int = N_CLUSTERS) -> DataFrame:
-    """Nearest of ``k`` k-means centres and the distance to it for every training row, with
-    median fill, standardisation and centres all fitted on the other folds."""
+def fit_clusters(rows: DataFrame, seed: int, k: int = N_CLUSTERS):
+    """Median fill, standardisation and ``k`` k-means centres of the numeric survey answers, as one fitted pipeline."""
     from pyspark.ml import Pipeline
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+
+    filled = [f"{c}_filled" for c in USAGE_NUMERIC]
+    return Pipeline(stages=[
+        Imputer(inputCols=USAGE_NUMERIC, outputCols=filled, strategy="median"),
+        VectorAssembler(inputCols=filled, outputCol="_raw"),
+        StandardScaler(inputCol="_raw", outputCol="_scaled", withMean=True, withStd=True),
+        KMeans(k=k, seed=seed, featuresCol="_scaled", predictionCol="_cluster"),
+    ]).fit(rows)
+
+
+def nearest_cluster(clusters) -> tuple[Column, Column]:
+    """Number of the nearest centre and the distance to it, for rows that the fitted pipeline transformed."""
     from pyspark.ml.functions import vector_to_array
 
+    # k centres of a few coordinates each: a constant of the expression, not data.
+    centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in clusters.stages[-1].clusterCenters()])
+    centre = F.element_at(centres, F.col("_cluster") + 1)
+    squares = F.zip_with(vector_to_array("_scaled"), centre, lambda a, b: (a - b) * (a - b))
+    return F.col("_cluster").cast("int"), F.sqrt(F.aggregate(squares, F.lit(0.0), lambda acc, x: acc + x))
+
+
+def cluster_features(spark: SparkSession, root: str, k: int = N_CLUSTERS) -> DataFrame:
+    """Nearest of ``k`` k-means centres and the distance to it for every training row, with
+    median fill, standardisation and centres all fitted on the other folds."""
     train = load(spark, root, "usage_train", nan_as_null=True).select("id", *USAGE_NUMERIC)
     rows = train.join(_training_folds(spark, root), "id")
-    filled = [f"{c}_filled" for c in USAGE_NUMERIC]
 
     def fold(f):
-        pipe = Pipeline(stages=[
-            Imputer(inputCols=USAGE_NUMERIC, outputCols=filled, strategy="median"),
-            VectorAssembler(inputCols=filled, outputCol="_raw"),
-            StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
-            KMeans(k=k, seed=SEED + f, featuresCol="features", predictionCol="cluster"),
-        ]).fit(rows.filter(F.col("fold") != f))
-        # k centres of a few coordinates each: a constant of the expression, not data.
-        centres = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in pipe.stages[-1].clusterCenters()])
-        scored = pipe.transform(rows.filter(F.col("fold") == f))
-        centre = F.element_at(centres, F.col("cluster") + 1)
-        dist = F.sqrt(F.aggregate(F.zip_with(vector_to_array("features"), centre, lambda a, b: (a - b) * (a - b)),
-                                  F.lit(0.0), lambda acc, x: acc + x))
-        return scored.select("id", F.col("cluster").cast("int"), dist.alias("distance"))
+        clusters = fit_clusters(rows.filter(F.col("fold") != f), SEED + f, k)
+        cluster, distance = nearest_cluster(clusters)
+        return clusters.transform(rows.filter(F.col("fold") == f)).select("id", cluster.alias("cluster"), distance.alias("distance"))
 
     with ThreadPoolExecutor(max_workers=FOLDS) as pool:
         parts = list(pool.map(fold, range(FOLDS)))
