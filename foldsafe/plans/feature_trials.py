@@ -20,7 +20,7 @@ from ..operators.isolation import anomaly_score, grow_forest
 from ..operators.ordering import hash_bucket, positions
 from ..session import checkpoint_root, run_folder
 from ..sources.reports import write_report
-from ..sources.tables import USAGE_CATEGORICAL, USAGE_FEATURES, USAGE_NUMERIC, load
+from ..sources.tables import USAGE_CATEGORICAL, USAGE_NUMERIC, load
 from .stacking import fit_clusters, nearest_cluster
 from .training import EARLY_STOP_SHARE, FOLDS, MISSING_FILL, SEED, binary_rows, fit_fold, variant_inputs
 
