@@ -29,7 +29,7 @@ def spark():
 
 TABLES = [
     "usage_train", "usage_test", "health_train", "health_test", "exam_train", "store_daily", "oil_price", "holiday_events",
-    "team_seasons", "tournaments", "match_results", "model_scores", "documents", "project_files",
+    "team_seasons", "tournaments", "match_results", "model_scores", "documents", "project_files", "package_files", "license_texts",
 ]
 
 
