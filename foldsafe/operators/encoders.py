@@ -3,8 +3,8 @@
 NULL is a category value of its own (null-safe joins), values compare exactly as stored, and an
 unseen value gets the documented fallback. Fold-local fits never loop over folds: rows are counted
 once per (value, fold[, inner fold]) cell, and each fold's fitting statistics are the grand total
-minus the excluded cells. The cell table is small (values x folds x inner folds), so the planner can
-broadcast it at run time; the row-level work is one aggregate and one join per column.
+minus the excluded cells. All columns are fitted in one aggregate, and rows pick their encodings from
+the fitted table where they are, unless it is too large to send to them.
 """
 
 from __future__ import annotations
@@ -16,11 +16,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import missing_cell
+from ..session import checkpoint_root
 from .joins import join_on, with_constants
 from .quantiles import exact_quantiles, fold_excluded_quantiles, ALL_ROWS
 
+# A fitted table of at most this size is sent to every executor.
+LOOKUP_BYTES = 8 << 20
+
 
 # ---------------------------------------------------------------- frequency and target means
+def _as_text(df: DataFrame, col: str) -> Column:
+    """A value as text, so that columns of any type share one fitted table; 0.0 and -0.0 are one value."""
+    return (F.col(col) + 0.0 if dict(df.dtypes)[col] in ("float", "double") else F.col(col)).cast("string")
+
+
+def _by_value(df: DataFrame, cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row and column, ``(_col, _val, keep...)``, to fit all columns in one aggregate."""
+    cells = F.array(*[F.struct(F.lit(c).alias("_col"), _as_text(df, c).alias("_val")) for c in cols])
+    return df.select(*keep, F.explode(cells).alias("_cell")).select("_cell.*", *keep)
+
+
+def _look_up(df: DataFrame, fitted: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Add ``_of_<col>``: what ``fitted``, keyed by ``(_col, _val)``, holds for the column's value; NULL for an unseen value.
+
+    A category can hold a third of all rows, so rows must not move by category. The fitted table is computed
+    first; each column's part goes to the rows if it takes at most ``LOOKUP_BYTES``, and only a larger part,
+    which has many values, is joined by a shuffle.
+    """
+    checkpoint_root(df.sparkSession)
+    fitted = fitted.checkpoint()
+    taken = F.sum(F.octet_length(F.to_json(F.struct(*fitted.columns)))).alias("taken")
+    sizes = {row["_col"]: row["taken"] for row in fitted.groupBy("_col").agg(taken).collect()}  # one row a column
+    for c in cols:
+        part = fitted.filter(F.col("_col") == c).select(
+            F.col("_val").alias("_seen"), F.struct(*[x for x in fitted.columns if x not in ("_col", "_val")]).alias(f"_of_{c}"))
+        part = F.broadcast(part) if sizes.get(c, 0) <= LOOKUP_BYTES else part
+        df = df.join(part, _as_text(df, c).eqNullSafe(F.col("_seen")), "left").drop("_seen")
+    return df
+
+
 def frequency_encode(fit: DataFrame, apply: DataFrame, cols: Sequence[str], suffix: str = "_freq",
                      null_as_key: bool = True) -> DataFrame:
     """Share of fitting rows holding each exact value; unseen values get 0.
@@ -28,17 +62,15 @@ def frequency_encode(fit: DataFrame, apply: DataFrame, cols: Sequence[str], suff
     Default: NULL is a value and the denominator is all fitting rows. Otherwise NULL gets 0 and
     the denominator counts non-NULL rows.
     """
-    out = apply
+    counts = _by_value(fit, cols).groupBy("_col", "_val").agg(F.count(F.lit(1)).alias("n"))
+    if not null_as_key:
+        counts = counts.filter("_val IS NOT NULL")
     total = fit.agg(F.count(F.lit(1)).alias("_all"), *[F.count(c).alias(f"_nn_{c}") for c in cols])
-    out = with_constants(out, total)
+    out = with_constants(_look_up(apply, counts, cols), total)
     for c in cols:
-        counts = fit.groupBy(c).agg(F.count(F.lit(1)).alias("_cnt"))
-        if not null_as_key:
-            counts = counts.filter(F.col(c).isNotNull())
-        out = join_on(out, counts, [c], how="left")
-        denom = F.col("_all") if null_as_key else F.col(f"_nn_{c}")
-        out = out.withColumn(f"{c}{suffix}", F.coalesce(F.col("_cnt") / denom, F.lit(0.0))).drop("_cnt")
-    return out.drop("_all", *[f"_nn_{c}" for c in cols])
+        share = F.col(f"_of_{c}")["n"] / (F.col("_all") if null_as_key else F.col(f"_nn_{c}"))
+        out = out.withColumn(f"{c}{suffix}", F.coalesce(share, F.lit(0.0)))
+    return out.drop("_all", *[f"{name}_{c}" for c in cols for name in ("_nn", "_of")])
 
 
 def target_encode(fit: DataFrame, apply: DataFrame, cols: Sequence[str], y: str, m: float = 20.0,
@@ -47,32 +79,27 @@ def target_encode(fit: DataFrame, apply: DataFrame, cols: Sequence[str], y: str,
 
     ``m = 0`` is the plain mean with unseen values NULL.
     """
-    prior = fit.agg(F.avg(F.col(y).cast("double")).alias("_prior"))
-    out = with_constants(apply, prior)
+    stats = _by_value(fit.withColumn("_y", F.col(y).cast("double")), cols, ["_y"]).groupBy("_col", "_val").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("_y").alias("s"))
+    if not null_as_key:
+        stats = stats.filter("_val IS NOT NULL")
+    out = with_constants(_look_up(apply, stats, cols), fit.agg(F.avg(F.col(y).cast("double")).alias("_prior")))
     for c in cols:
-        stats = fit.groupBy(c).agg(F.count(F.lit(1)).alias("_n"), F.sum(F.col(y).cast("double")).alias("_s"))
-        if not null_as_key:
-            stats = stats.filter(F.col(c).isNotNull())
-        out = join_on(out, stats, [c], how="left")
-        n, s = F.coalesce(F.col("_n"), F.lit(0)), F.coalesce(F.col("_s"), F.lit(0.0))
-        if m == 0:
-            enc = F.when(n > 0, s / n)
-        else:
-            enc = (s + F.lit(float(m)) * F.col("_prior")) / (n + F.lit(float(m)))
-        out = out.withColumn(f"{c}{suffix}", enc).drop("_n", "_s")
-    return out.drop("_prior")
+        n, s = F.coalesce(F.col(f"_of_{c}")["n"], F.lit(0)), F.coalesce(F.col(f"_of_{c}")["s"], F.lit(0.0))
+        enc = F.when(n > 0, s / n) if m == 0 else (s + F.lit(float(m)) * F.col("_prior")) / (n + F.lit(float(m)))
+        out = out.withColumn(f"{c}{suffix}", enc)
+    return out.drop("_prior", *[f"_of_{c}" for c in cols])
 
 
 # ---------------------------------------------------------------- cross-fitting
-def _fold_cells(dev: DataFrame, key: str | None, ys: Sequence[str], fold_col: str, inner_col: str | None,
+def _fold_cells(dev: DataFrame, keys: Sequence[str], ys: Sequence[str], fold_col: str, inner_col: str | None,
                 k: int, kin: int) -> DataFrame:
-    """Per key value: total, per-fold, per-inner-fold and per-cell sums of n, y and y^2."""
+    """Per key: total, per-fold, per-inner-fold and per-cell sums of n, y and y^2."""
     cell_keys = [fold_col] + ([inner_col] if inner_col else [])
-    by = ([key] if key else []) + cell_keys
     stats = [F.count(F.lit(1)).alias("n")]
     for y in ys:
         stats += [F.sum(F.col(y).cast("double")).alias(f"s_{y}"), F.sum(F.pow(F.col(y).cast("double"), 2)).alias(f"q_{y}")]
-    cells = dev.groupBy(*by).agg(*stats)
+    cells = dev.groupBy(*keys, *cell_keys).agg(*stats)
     names = ["n"] + [f"{p}_{y}" for y in ys for p in ("s", "q")]
     aggs = []
     for x in names:
@@ -82,19 +109,30 @@ def _fold_cells(dev: DataFrame, key: str | None, ys: Sequence[str], fold_col: st
             aggs.append(F.array(*[F.coalesce(F.sum(F.when(F.col(inner_col) == i, F.col(x))), F.lit(0)) for i in range(kin)]).alias(f"I_{x}"))
             aggs.append(F.array(*[F.coalesce(F.sum(F.when((F.col(fold_col) == f) & (F.col(inner_col) == i), F.col(x))), F.lit(0))
                                   for f in range(k) for i in range(kin)]).alias(f"C_{x}"))
-    grouped = cells.groupBy(key) if key else cells.groupBy()
-    return grouped.agg(*aggs)
+    return cells.groupBy(*keys).agg(*aggs)
 
 
-def _fitting_sum(prefix: str, x: str, f: Column, in_t: Column, inner: Column | None, kin: int) -> Column:
-    """Sum of statistic x over fitting rows of outer fold f (training rows also drop their inner fold)."""
+def _fitting_sum(prefix: str, x: str, f: Column, inner: Column | None, kin: int) -> Column:
+    """Sum of statistic x over the rows outside outer fold f and, if given, outside the inner fold."""
     total = F.coalesce(F.col(f"{prefix}A_{x}"), F.lit(0)) - F.coalesce(F.element_at(F.col(f"{prefix}F_{x}"), f + 1), F.lit(0))
     if inner is None:
         return total
-    own = F.coalesce(F.element_at(F.col(f"{prefix}I_{x}"), inner + 1), F.lit(0)) - F.coalesce(
-        F.element_at(F.col(f"{prefix}C_{x}"), f * kin + inner + 1), F.lit(0)
-    )
-    return total - F.when(in_t, own).otherwise(F.lit(0))
+    return total - (F.coalesce(F.element_at(F.col(f"{prefix}I_{x}"), inner + 1), F.lit(0)) - F.coalesce(
+        F.element_at(F.col(f"{prefix}C_{x}"), f * kin + inner + 1), F.lit(0)))
+
+
+def _fold_encoding(y: str, method: str, m: float, f: Column, inner: Column | None, kin: int) -> Column:
+    """The encoding of a value for outer fold f, from its own sums and those of all rows (prefix ``G``)."""
+    n, s, q = (_fitting_sum("", x, f, inner, kin) for x in ("n", f"s_{y}", f"q_{y}"))
+    if method == "smoothed":
+        prior = F.try_divide(_fitting_sum("G", f"s_{y}", f, None, kin), _fitting_sum("G", "n", f, None, kin))
+        return (s + F.lit(float(m)) * prior) / (n + F.lit(float(m)))
+    fit_n, fit_s, fit_q = (_fitting_sum("G", x, f, inner, kin) for x in ("n", f"s_{y}", f"q_{y}"))
+    mean_fit, mean_s = F.try_divide(fit_s, fit_n), F.try_divide(s, n)
+    s2 = F.try_divide(fit_q, fit_n) - mean_fit * mean_fit
+    s2_s = F.try_divide(q, n) - mean_s * mean_s
+    lam = F.try_divide(n * s2, n * s2 + s2_s)
+    return F.when((n > 0) & lam.isNotNull(), lam * mean_s + (1 - lam) * mean_fit).otherwise(mean_fit)
 
 
 def cross_fit_encode(
@@ -119,44 +157,39 @@ def cross_fit_encode(
     ``smoothed``: ``(sum y + m * prior) / (n + m)`` with prior the mean over T.
     ``bayes``: ``l * mean_S + (1 - l) * mean_fit`` with ``l = n s2 / (n s2 + s2_S)`` (population
     variances; ``mean_fit``, ``s2`` over the fitting rows); undefined l or unseen values give mean_fit.
+
+    The encodings of a value are computed once per outer and inner fold; a row only picks its own.
     """
     dev_cond = F.col(fold_col).isin(list(range(k)))
     for y in ys:
         dev_cond = dev_cond & F.col(y).isNotNull()
     dev = rows.filter(dev_cond)
-    glob = _fold_cells(dev, None, ys, fold_col, inner_col, k, kin)
+    keep = list(dict.fromkeys([fold_col, *([inner_col] if inner_col else []), *ys]))
+    cells = _fold_cells(_by_value(dev, cols, keep), ["_col", "_val"], ys, fold_col, inner_col, k, kin)
+    glob = _fold_cells(dev, [], ys, fold_col, inner_col, k, kin)
     glob = glob.select(*[F.col(c).alias(f"G{c}") for c in glob.columns])
-    out = with_constants(rows.withColumn("_is_dev", F.coalesce(dev_cond, F.lit(False))), glob)
-    inner = F.col(inner_col) if inner_col else None
+    numbers = lambda n: F.sequence(F.lit(0), F.lit(n - 1))
+    encodings = []
+    for y in ys:
+        one = lambda f, i=None, y=y: _fold_encoding(y, method, m, f, i, kin)
+        encodings.append(F.transform(numbers(k), lambda f: one(f)).alias(f"all_{y}"))
+        if inner_col:
+            encodings.append(F.flatten(F.transform(numbers(k), lambda f: F.transform(numbers(kin), lambda i: one(f, i)))).alias(f"own_{y}"))
+    unseen = glob.select("*", *[F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in cells.columns if c not in ("_col", "_val")])
+    out = _look_up(rows, with_constants(cells, glob).select("_col", "_val", *encodings), cols)
+    out = with_constants(out, unseen.select(F.struct(*encodings).alias("_unseen")))
     for c in cols:
-        cells = _fold_cells(dev, c, ys, fold_col, inner_col, k, kin)
-        stat_cols = [x for x in cells.columns if x != c]
-        out = join_on(out, cells, [c], how="left")
         for y in ys:
-            def enc(f: Column, y=y) -> Column:
-                in_t = F.col("_is_dev") & (F.col(fold_col) != f)
-                t_n = _fitting_sum("G", "n", f, F.lit(False), None, kin)
-                t_s = _fitting_sum("G", f"s_{y}", f, F.lit(False), None, kin)
-                n = _fitting_sum("", "n", f, in_t, inner, kin)
-                s = _fitting_sum("", f"s_{y}", f, in_t, inner, kin)
-                if method == "smoothed":
-                    prior = t_s / t_n
-                    return (s + F.lit(float(m)) * prior) / (n + F.lit(float(m)))
-                fit_n = _fitting_sum("G", "n", f, in_t, inner, kin)
-                fit_s = _fitting_sum("G", f"s_{y}", f, in_t, inner, kin)
-                fit_q = _fitting_sum("G", f"q_{y}", f, in_t, inner, kin)
-                q = _fitting_sum("", f"q_{y}", f, in_t, inner, kin)
-                mean_fit = fit_s / fit_n
-                s2 = fit_q / fit_n - mean_fit * mean_fit
-                mean_s = s / n
-                s2_s = q / n - mean_s * mean_s
-                lam = F.try_divide(n * s2, n * s2 + s2_s)
-                return F.when((n > 0) & lam.isNotNull(), lam * mean_s + (1 - lam) * mean_fit).otherwise(mean_fit)
-
-            name = f"{c}{suffix}" if len(ys) == 1 else f"{c}_{y}{suffix}"
-            out = out.withColumn(name, F.transform(F.sequence(F.lit(0), F.lit(k - 1)), lambda f: enc(f)))
-        out = out.drop(*stat_cols)
-    return out.drop("_is_dev", *glob.columns)
+            found = F.coalesce(F.col(f"_of_{c}"), F.col("_unseen"))
+            if inner_col:
+                trains = lambda f: F.coalesce(dev_cond, F.lit(False)) & (F.col(fold_col) != f)
+                picked = lambda f, y=y: F.when(trains(f), F.element_at(found[f"own_{y}"], (f * kin + F.col(inner_col) + 1).cast("int"))).otherwise(
+                    F.element_at(found[f"all_{y}"], f + 1))
+                value = F.transform(numbers(k), lambda f: picked(f))
+            else:
+                value = found[f"all_{y}"]
+            out = out.withColumn(f"{c}{suffix}" if len(ys) == 1 else f"{c}_{y}{suffix}", value)
+    return out.drop("_unseen", *[f"_of_{c}" for c in cols])
 
 
 def fold_local_encodings(rows: DataFrame, cols: Sequence[str], k: int, kin: int = 5, m: float = 20.0, label: str = "label",

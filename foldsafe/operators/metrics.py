@@ -10,33 +10,37 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import join_on
-from .ordering import exclusive_running, rank_normalize
+from .ordering import exclusive_running, rank_normalize, with_buckets
 
 
 def _cols(xs) -> list[str]:
     return [xs] if isinstance(xs, str) else list(xs or [])
 
 
-def roc_auc(df: DataFrame, y: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(df: DataFrame, y: str, score: str, by: Sequence[str] = (), bucket: Column | None = None) -> DataFrame:
     """Exact ROC AUC with ties counted half: ``sum_s pos_s (neg_below_s + neg_s / 2) / (P N)``.
 
-    Returns ``by..., rows, positives, auc``; AUC is NULL for a group with one class only.
+    Returns ``by..., rows, positives, auc``; AUC is NULL for a group with one class only. Pairs within a
+    bucket of scores are counted there; pairs across buckets follow from the buckets' totals. ``bucket``
+    is an expression that never falls as the score rises, such as ``unit_bucket``; without it, bucket
+    edges are learned in a pass of their own.
     """
     by = _cols(by)
     counts = df.groupBy(*by, score).agg(
         F.sum(F.col(y).cast("long")).alias("_pos"), F.sum((1 - F.col(y)).cast("long")).alias("_neg")
     )
-    run = exclusive_running(counts, by, score, ["_neg"], totals=False)
-    agg = run.groupBy(*by).agg(
-        F.sum(F.col("_pos") + F.col("_neg")).alias("rows"),
-        F.sum("_pos").alias("positives"),
-        F.sum("_neg").alias("_n"),
-        F.sum(F.col("_pos").cast("double") * (F.col("_neg_below") + F.col("_neg") / F.lit(2.0))).alias("_num"),
-    )
+    before = lambda order, *parts: Window.partitionBy(*by, *parts).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    below = F.coalesce(F.sum("_neg").over(before(score, "_bkt")), F.lit(0))
+    per_bucket = with_buckets(counts, by, score, bucket=bucket).withColumn("_below", below).groupBy(*by, "_bkt").agg(
+        F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"),
+        F.sum(F.col("_pos").cast("double") * (F.col("_below") + F.col("_neg") / F.lit(2.0))).alias("_pairs"))
+    agg = per_bucket.withColumn("_off", F.coalesce(F.sum("_n").over(before("_bkt")), F.lit(0))).groupBy(*by).agg(
+        F.sum(F.col("_p") + F.col("_n")).alias("rows"), F.sum("_p").alias("positives"), F.sum("_n").alias("_n"),
+        F.sum(F.col("_pairs") + F.col("_p").cast("double") * F.col("_off")).alias("_num"))
     auc = F.when((F.col("positives") > 0) & (F.col("_n") > 0), F.col("_num") / (F.col("positives") * F.col("_n")))
     return agg.select(*by, F.col("rows").cast("long"), F.col("positives").cast("long"), auc.alias("auc"))
 

@@ -100,6 +100,15 @@ def hash_bucket(hash_col: str, bits: int = 10, hash_bits: int = 60) -> Column:
     return F.shiftright(F.col(hash_col), hash_bits - bits)
 
 
+def unit_bucket(score: str, n_buckets: int = 4096) -> Column:
+    """Equal-width bucket of a score from 0 to 1, known without a look at the data.
+
+    Any other score falls in the first or last bucket, NULL in the first and NaN in the last, as they sort.
+    """
+    place = F.greatest(F.least(F.col(score) * n_buckets, F.lit(float(n_buckets))), F.lit(-1.0))
+    return F.when(F.col(score).isNull(), F.lit(-1)).otherwise(F.floor(place).cast("int"))
+
+
 def rank_normalize(df: DataFrame, score: str, by: Sequence[str] = (), out: str = "rank") -> DataFrame:
     """Average rank of ties divided by the group's count, in (0, 1].
 

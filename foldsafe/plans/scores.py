@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators import blending as bl
 from ..operators import metrics as mx
 from ..operators.joins import join_on
-from ..operators.ordering import exclusive_running, pareto_front as pareto, rank_normalize as ranks, top_k
+from ..operators.ordering import exclusive_running, pareto_front as pareto, rank_normalize as ranks, top_k, unit_bucket
 from ..session import exists, run_folder
 from ..sources.archive import current_rows, current_scores
 from ..sources.reports import write_once, write_single_csv
@@ -478,15 +478,11 @@ def search_blend_grid(spark: SparkSession, root: str, models=("gbdt_te", "mlp_re
     """ROC AUC of every weight vector on the 0.05 simplex grid; the first best is flagged."""
     models = list(models)
     wide = _wide_components(spark, root, models, splits=["oof"], drop_nan=True).join(_labels(spark, root), "id")
-    grid = simplex_grid(3, steps)
-    cand = F.array(*[F.struct(F.lit(i).alias("cand"), *[F.lit(g[k]).alias(f"w_{m}") for k, m in enumerate(models)]) for i, g in enumerate(grid)])
-    exp = wide.select("y", *models, F.explode(cand).alias("_g")).select("y", "_g.*", *models)
-    score = None
-    for m in models:
-        term = F.col(f"w_{m}") * F.col(m)
-        score = term if score is None else score + term
-    scored = exp.withColumn("score", score)
-    auc = mx.roc_auc(scored, "y", "score", ["cand", *[f"w_{m}" for m in models]])
+    grid = simplex_grid(len(models), steps)
+    blends = F.array(*[F.struct(F.lit(i).alias("cand"), bl.weighted_sum([F.col(m) for m in models], g).alias("score")) for i, g in enumerate(grid)])
+    scored = wide.select(F.col("y"), F.explode(blends).alias("_b")).select("y", "_b.*")
+    weights = spark.createDataFrame([(i, *g) for i, g in enumerate(grid)], f"cand int, {', '.join(f'w_{m} double' for m in models)}")
+    auc = mx.roc_auc(scored, "y", "score", ["cand"], unit_bucket("score")).join(F.broadcast(weights), "cand")
     flagged = bl.first_best(auc, [], [F.col("auc").desc(), F.col("cand").asc()])
     return flagged.select(*[f"w_{m}" for m in models], "auc", "best")
 
