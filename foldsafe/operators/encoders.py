@@ -146,6 +146,7 @@ def cross_fit_encode(
     kin: int = 5,
     m: float = 20.0,
     suffix: str = "_te",
+    share_suffix: str | None = None,
 ) -> DataFrame:
     """Fold-local target encodings for every row and every outer fold f in 0..k-1.
 
@@ -158,6 +159,8 @@ def cross_fit_encode(
     ``bayes``: ``l * mean_S + (1 - l) * mean_fit`` with ``l = n s2 / (n s2 + s2_S)`` (population
     variances; ``mean_fit``, ``s2`` over the fitting rows); undefined l or unseen values give mean_fit.
 
+    With ``share_suffix``, each column also gets an array of its value's share of T; unseen values get 0.
+
     The encodings of a value are computed once per outer and inner fold; a row only picks its own.
     """
     dev_cond = F.col(fold_col).isin(list(range(k)))
@@ -175,12 +178,17 @@ def cross_fit_encode(
         encodings.append(F.transform(numbers(k), lambda f: one(f)).alias(f"all_{y}"))
         if inner_col:
             encodings.append(F.flatten(F.transform(numbers(k), lambda f: F.transform(numbers(kin), lambda i: one(f, i)))).alias(f"own_{y}"))
+    if share_suffix:
+        share = lambda f: F.try_divide(_fitting_sum("", "n", f, None, kin), _fitting_sum("G", "n", f, None, kin))
+        encodings.append(F.transform(numbers(k), lambda f: share(f)).alias("share"))
     unseen = glob.select("*", *[F.lit(None).cast(cells.schema[c].dataType).alias(c) for c in cells.columns if c not in ("_col", "_val")])
     out = _look_up(rows, with_constants(cells, glob).select("_col", "_val", *encodings), cols)
     out = with_constants(out, unseen.select(F.struct(*encodings).alias("_unseen")))
     for c in cols:
+        found = F.coalesce(F.col(f"_of_{c}"), F.col("_unseen"))
+        if share_suffix:
+            out = out.withColumn(f"{c}{share_suffix}", found["share"])
         for y in ys:
-            found = F.coalesce(F.col(f"_of_{c}"), F.col("_unseen"))
             if inner_col:
                 trains = lambda f: F.coalesce(dev_cond, F.lit(False)) & (F.col(fold_col) != f)
                 picked = lambda f, y=y: F.when(trains(f), F.element_at(found[f"own_{y}"], (f * kin + F.col(inner_col) + 1).cast("int"))).otherwise(
@@ -200,54 +208,8 @@ def fold_local_encodings(rows: DataFrame, cols: Sequence[str], k: int, kin: int
     value's share of T (unseen values 0). ``{c}_te[f]`` is ``(s + m * prior) / (n + m)`` with
     ``prior`` the label mean of T and (n, s) the value's count and label sum over T, except that a
     row of T leaves out its own inner fold (``_inner``) of T.
-
-    All columns are handled at once in long form: one aggregation gives, per (column, value),
-    counts and label sums per fold, per inner fold and per (fold, inner fold); one join brings
-    them back to the rows and one regrouping restores a row per (id, split): labelled and unlabelled tables may share ids. The work does not grow with
-    the number of columns beyond the size of the long table.
     """
-    rows = rows.withColumn("_y", F.col(label))
-    dev_cond = F.col("fold").between(0, k - 1) & F.col("_y").isNotNull()
-    long = rows.select("id", "split", "fold", "_inner", "_y", dev_cond.alias("_dev"), F.explode(F.array(
-        *[F.struct(F.lit(c).alias("_col"), F.col(c).alias("_val")) for c in cols])).alias("_kv")).select(
-        "id", "split", "fold", "_inner", "_y", "_dev", "_kv.*")
-
-    def sums(df, *keys):
-        y = F.col("_y").cast("double")
-        cells = [F.count_if((F.col("fold") == f) & (F.col("_inner") == i)) for f in range(k) for i in range(kin)]
-        ysum = [F.sum(F.when((F.col("fold") == f) & (F.col("_inner") == i), y).otherwise(0.0)) for f in range(k) for i in range(kin)]
-        return df.filter("_dev").groupBy(*keys).agg(F.array(*cells).alias("_n"), F.array(*ysum).alias("_s"))
-
-    stats = sums(long, "_col", "_val")
-    glob = sums(rows.withColumn("_dev", dev_cond))
-    g_n, g_s = glob.select("_n").scalar(), glob.select("_s").scalar()
-    # NULL is a value like any other, so the key match is NULL-safe.
-    st = stats.select(F.col("_col").alias("_scol"), F.col("_val").alias("_sval"), "_n", "_s")
-    joined = long.join(st, (F.col("_col") == F.col("_scol")) & F.col("_val").eqNullSafe(F.col("_sval")), "left") \
-        .drop("_scol", "_sval").withColumn("_gn", g_n).withColumn("_gs", g_s)
-
-    def cell_sum(arr: str, f: Column, inner: Column | None) -> Column:
-        """Sum of the (fold, inner) cells with fold != f and, if given, inner != ``inner``."""
-        idx = F.sequence(F.lit(0), F.lit(k * kin - 1))
-        keep = lambda j: (F.floor(j / kin) != f) & (F.lit(True) if inner is None else (F.pmod(j, F.lit(kin)) != inner))
-        return F.aggregate(F.filter(idx, keep), F.lit(0.0), lambda a, j: a + F.coalesce(F.element_at(arr, j + 1), F.lit(0)).cast("double"))
-
-    def te(f: Column) -> Column:
-        own = F.col("_dev") & (F.col("fold") != f)
-        t_n, t_s = cell_sum("_gn", f, None), cell_sum("_gs", f, None)
-        n = F.when(own, cell_sum("_n", f, F.col("_inner"))).otherwise(cell_sum("_n", f, None))
-        s_ = F.when(own, cell_sum("_s", f, F.col("_inner"))).otherwise(cell_sum("_s", f, None))
-        return (s_ + F.lit(m) * (t_s / t_n)) / (n + F.lit(m))
-
-    def freq(f: Column) -> Column:
-        return cell_sum("_n", f, None) / cell_sum("_gn", f, None)
-
-    folds = F.sequence(F.lit(0), F.lit(k - 1))
-    enc_long = joined.select("id", "split", "_col", F.struct(F.transform(folds, freq).alias("freq"), F.transform(folds, te).alias("te")).alias("_e"))
-    per_id = enc_long.groupBy("id", "split").agg(F.map_from_entries(F.collect_list(F.struct("_col", "_e"))).alias("_enc"))
-    out = rows.join(per_id, ["id", "split"], "left")
-    return out.select("*", *[F.element_at("_enc", F.lit(c))["freq"].alias(f"{c}{suffix}_freq") for c in cols],
-                      *[F.element_at("_enc", F.lit(c))["te"].alias(f"{c}{suffix}_te") for c in cols]).drop("_enc", "_y")
+    return cross_fit_encode(rows, cols, [label], "fold", k, inner_col="_inner", kin=kin, m=m, suffix=f"{suffix}_te", share_suffix=f"{suffix}_freq")
 
 
 # ---------------------------------------------------------------- fold-local numeric fits

@@ -22,7 +22,7 @@ from ..functions.hashing import unit_hash
 from ..operators import encoders as enc
 from ..operators.encoders import fold_local_encodings
 from ..operators import metrics as mx
-from ..session import checkpoint_root, run_folder
+from ..session import checkpoint_root, run_folder, spread
 from ..sources.archive import archive_predictions
 from ..sources.tables import USAGE_CATEGORICAL, USAGE_FEATURES, USAGE_NUMERIC, USAGE_TARGET, load
 from .survey import sealed_folds
@@ -73,7 +73,9 @@ def binary_design(spark: SparkSession, root: str, k: int = FOLDS) -> DataFrame:
     rows = rows.withColumn("_inner", F.pmod(F.col("id"), F.lit(5)).cast("int"))
     checkpoint_root(spark)
     # The encoder reads its input three times; start it from a checkpoint of the coded rows.
-    rows = fold_local_encodings(rows.checkpoint(), key_cols, k)
+    coded = rows.checkpoint()
+    coded = spread(coded, coded.count())
+    rows = fold_local_encodings(coded, key_cols, k)
     rows = rows.withColumn("_early_stop", unit_hash(SEED + 1, F.col("id")) < EARLY_STOP_SHARE)
     return rows.checkpoint()
 
