@@ -18,7 +18,7 @@ from ..operators import encoders as enc
 from ..operators import metrics as mx
 from ..operators.isolation import anomaly_score, grow_forest
 from ..operators.ordering import hash_bucket, positions
-from ..session import checkpoint_root, run_folder
+from ..session import checkpoint_root, run_folder, spread
 from ..sources.reports import write_report
 from ..sources.tables import USAGE_CATEGORICAL, USAGE_NUMERIC, load
 from .stacking import fit_clusters, nearest_cluster
@@ -87,10 +87,12 @@ def trial_rows(spark: SparkSession, root: str) -> DataFrame:
     rows = enc.apply_codes(rows, enc.shared_vocabulary([rows], USAGE_CATEGORICAL), USAGE_CATEGORICAL, suffix="_code")
     rows = rows.withColumn("_early_stop", unit_hash(SEED + 1, F.col("id")) < EARLY_STOP_SHARE)
     checkpoint_root(spark)
-    rows = with_unsupervised(rows.checkpoint()).withColumn("interactions", interactions()).checkpoint()
+    coded = rows.checkpoint()
+    count = coded.count()
+    rows = with_unsupervised(spread(coded, count)).withColumn("interactions", interactions()).checkpoint()
     for block in ("interactions", "unsupervised"):
         rows = shuffled_within(rows, "fold", "id", block, f"{block}_placebo")
-    return rows.checkpoint()
+    return spread(rows, count)
 
 
 def block_inputs(rows: DataFrame, column: str, fold: int) -> list[tuple[str, Column]]:
