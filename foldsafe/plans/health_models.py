@@ -15,7 +15,7 @@ from ..operators import encoders as enc
 from ..operators.encoders import fold_local_encodings
 from ..operators import metrics as mx
 from ..operators import splits
-from ..session import checkpoint_root, run_folder
+from ..session import checkpoint_root, run_folder, spread
 from ..sources.archive import archive_predictions
 from ..sources.tables import HEALTH_CATEGORICAL, HEALTH_CLASSES, HEALTH_NUMERIC, HEALTH_TARGET, load
 from .health import neural_inputs
@@ -55,6 +55,7 @@ def health_design(spark: SparkSession, root: str) -> DataFrame:
     # Each pass reads its input three times (rows, fitting statistics, join back), so every
     # pass starts from a checkpoint instead of re-running the passes before it.
     rows = rows.checkpoint()
+    rows = spread(rows, rows.count())
     for j in range(K):
         rows = fold_local_encodings(rows, [f"{c}__key" for c in HEALTH_CATEGORICAL], FOLDS, label=f"_y{j}", suffix=f"_c{j}").checkpoint()
     return rows
@@ -126,6 +127,7 @@ def _adversarial(spark: SparkSession, root: str, num_trees: int = 50, max_depth:
                         *[F.col(f"{c}_code").cast("double").alias(c) for c in HEALTH_CATEGORICAL])
     checkpoint_root(spark)
     frame = frame.checkpoint()
+    frame = spread(frame, frame.count())
 
     def fit(f):
         forest = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=num_trees, maxDepth=max_depth, seed=SEED + f)
@@ -199,7 +201,8 @@ def _fit_network(design: DataFrame, f: int, hidden: int, max_iter: int):
     from pyspark.ml.feature import StandardScaler
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    frame = network_inputs(design, f).withColumn("_raw", array_to_vector("inputs")).checkpoint()
+    frame = network_inputs(design, f).withColumn("_raw", array_to_vector("inputs"))
+    frame = spread(frame, design.count())
     width = frame.select(F.size("inputs")).first()[0]
     net = MultilayerPerceptronClassifier(labelCol="label", featuresCol="features", layers=[width, hidden, K], maxIter=max_iter, seed=SEED + f)
     model = Pipeline(stages=[StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True), net]).fit(
