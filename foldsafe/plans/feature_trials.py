@@ -22,7 +22,7 @@ from ..session import checkpoint_root, run_folder, spread
 from ..sources.reports import write_report
 from ..sources.tables import USAGE_CATEGORICAL, USAGE_NUMERIC, load
 from .stacking import fit_clusters, nearest_cluster
-from .training import EARLY_STOP_SHARE, FOLDS, MISSING_FILL, SEED, binary_rows, fit_fold, variant_inputs
+from .training import EARLY_STOP_SHARE, FOLDS, MISSING_FILL, SEED, binary_rows, fit_folds, variant_inputs
 
 SCREEN_TIME = ["daily_screen_time_hours", "social_media_hours", "gaming_hours", "work_study_hours", "weekend_screen_time"]
 ACTIVITY = ["notifications_per_day", "app_opens_per_day"]
@@ -112,13 +112,10 @@ def placebo_feature_trial(spark: SparkSession, root: str, out_dir: str | None =
     rows = trial_rows(spark, root)
     versions = {"base": None} | {name: name for block in ("interactions", "unsupervised") for name in (block, f"{block}_placebo")}
 
-    def scored(job: tuple[str, int]) -> DataFrame:
-        version, fold = job
-        inputs = variant_inputs("raw", fold) + (block_inputs(rows, versions[version], fold) if versions[version] else [])
-        return fit_fold(rows, fold, inputs, max_iter=TREES)[1].select(F.lit(version).alias("version"), "fold", "label", "score")
-
-    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-        scores = reduce(DataFrame.unionAll, pool.map(scored, [(v, f) for v in versions for f in range(FOLDS)])).checkpoint()
+    jobs = [(v, f) for v in versions for f in range(FOLDS)]
+    fitted = fit_folds(rows, [(f, variant_inputs("raw", f) + (block_inputs(rows, versions[v], f) if versions[v] else [])) for v, f in jobs], max_iter=TREES)
+    scores = reduce(DataFrame.unionAll, [scored.select(F.lit(v).alias("version"), "fold", "label", "score")
+                                         for (v, _), (_, scored) in zip(jobs, fitted)]).checkpoint()
     pooled = {row.version: row.auc for row in mx.roc_auc(scores, "label", "score", ["version"]).collect()}  # five rows
     by_fold = mx.roc_auc(scores, "label", "score", ["version", "fold"]).select("version", "fold", "auc")
     write_report(by_fold, f"{out_dir}/fold_auc")

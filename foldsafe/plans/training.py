@@ -1,4 +1,4 @@
-"""Out-of-fold model training of the binary survey task with Spark MLlib: fold-local features,
+"""Out-of-fold model training of the binary survey task: fold-local features,
 one boosted-tree model per development fold, archived scores, feature-variant and block
 ablations, and per-fold feature importances.
 
@@ -12,13 +12,14 @@ test rows never feed a fit, an encoder or an early stop.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import scalar as fx
 from ..functions.hashing import unit_hash
+from ..operators import boosting as bt
 from ..operators import encoders as enc
 from ..operators.encoders import fold_local_encodings
 from ..operators import metrics as mx
@@ -77,7 +78,10 @@ def binary_design(spark: SparkSession, root: str, k: int = FOLDS) -> DataFrame:
     coded = spread(coded, coded.count())
     rows = fold_local_encodings(coded, key_cols, k)
     rows = rows.withColumn("_early_stop", unit_hash(SEED + 1, F.col("id")) < EARLY_STOP_SHARE)
-    return rows.checkpoint()
+    # Every fold reads its own columns, so the rows are stored by column.
+    folder = run_folder(spark, "binary_design")
+    rows.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def _with_codes(rows: DataFrame, vocab: DataFrame) -> DataFrame:
@@ -113,46 +117,40 @@ def _fold_frame(design: DataFrame, inputs: list[tuple[str, Column]]) -> DataFram
                          *[c.cast("double").alias(n) for n, c in inputs])
 
 
-def _classifier(max_iter: int, max_depth: int, seed: int):
-    from pyspark.ml.classification import GBTClassifier
-
-    return GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, stepSize=0.1,
-                         subsamplingRate=0.8, seed=seed, validationIndicatorCol="_early_stop", validationTol=0.001)
-
-
-def fit_fold(design: DataFrame, f: int, inputs: list[tuple[str, Column]], max_iter: int = 60, max_depth: int = 5, seed: int = SEED):
-    """Fit the fold-``f`` model on development rows outside ``f`` (early stopping on an inner
-    hash split of them); returns the fitted pipeline and the scored rows it may score."""
-    from pyspark.ml import Pipeline
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    frame = _fold_frame(design, inputs)
-    train = frame.filter(F.col("fold").between(0, FOLDS - 1) & (F.col("fold") != f))
-    assembler = VectorAssembler(inputCols=[n for n, _ in inputs], outputCol="features", handleInvalid="keep")
-    model = Pipeline(stages=[assembler, _classifier(max_iter, max_depth, seed)]).fit(train)
-    scored_rows = frame.filter((F.col("fold") == f) | (F.col("fold") < 0))
-    scored = model.transform(scored_rows).select(
-        "id", "split", "fold", "label", F.lit(f).alias("model_fold"), vector_to_array("probability")[1].alias("score"))
-    return model, scored
+def fit_folds(design: DataFrame, fits: Sequence[tuple[int, list[tuple[str, Column]]]], max_iter: int = 60, max_depth: int = 5,
+              seed: int = SEED) -> list[tuple[bt.Trees, DataFrame]]:
+    """Fit one model per ``(fold, inputs)`` on development rows outside the fold (early stopping on an inner hash
+    split of them), all in the same passes; returns each model with the scored rows it may score."""
+    # Fits of one fold share a frame that holds each of their inputs once.
+    columns = {f: {} for f, _ in fits}
+    names = [[columns[f].setdefault(repr(c), (f"input_{len(columns[f])}", c))[0] for _, c in inputs] for f, inputs in fits]
+    frames = {f: _fold_frame(design, list(shared.values())) for f, shared in columns.items()}
+    train = [frame.filter(F.col("fold").between(0, FOLDS - 1) & (F.col("fold") != f)) for f, frame in frames.items()]
+    growth = bt.Growth(max_iter, max_depth, row_share=0.8, binary=True, tolerance=0.001, seed=seed)
+    models = bt.fit_together(train, [(list(frames).index(f), inputs, growth) for (f, _), inputs in zip(fits, names)], ["id"])
+    return [(model, frames[f].filter((F.col("fold") == f) | (F.col("fold") < 0)).select(
+        "id", "split", "fold", "label", F.lit(f).alias("model_fold"), model.prediction().alias("score")))
+        for model, (f, _) in zip(models, fits)]
 
 
 def oof_scores(design: DataFrame, variant: str, drop: Sequence[str] = (), k: int = FOLDS, max_iter: int = 60):
-    """Fit the ``k`` fold models of one variant (concurrently: each fit is its own Spark job);
-    returns per-row scores (out-of-fold rows from the model that did not see them, holdout and
-    test rows averaged over the fold models) and the fitted models."""
-    def run(f):
-        return fit_fold(design, f, variant_inputs(variant, f, drop), max_iter=max_iter)
-
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        fitted = list(pool.map(run, range(k)))
-    scored = fitted[0][1]
-    for _, s in fitted[1:]:
-        scored = scored.unionByName(s)
+    """Fit the ``k`` fold models of one variant; returns per-row scores (out-of-fold rows from the model that
+    did not see them, holdout and test rows averaged over the fold models) and the fitted models."""
+    fitted = fit_folds(design, [(f, variant_inputs(variant, f, drop)) for f in range(k)], max_iter=max_iter)
+    scored = reduce(DataFrame.unionByName, [s for _, s in fitted])
     scores = scored.groupBy("id", "split", "fold").agg(F.avg("score").alias("score"), F.first("label").alias("label"))
     return scores, [m for m, _ in fitted]
 
 
+def _compared(design: DataFrame, versions: dict[str, tuple[str, Sequence[str]]], name_col: str) -> DataFrame:
+    """Out-of-fold scores of several ``name: (variant, dropped columns)``, with the same folds and learner."""
+    fits = [(name, f, variant_inputs(variant, f, drop)) for name, (variant, drop) in versions.items() for f in range(FOLDS)]
+    fitted = fit_folds(design, [(f, inputs) for _, f, inputs in fits])
+    checkpoint_root(design.sparkSession)
+    return reduce(DataFrame.unionByName, [scored.filter(F.col("split") == "oof").select(F.lit(name).alias(name_col), "fold", "label", "score")
+                                          for (name, _, _), (_, scored) in zip(fits, fitted)]).checkpoint()
+
+
 def binary_oof_training(spark: SparkSession, root: str, out_dir: str | None = None, model_name: str = "gbdt_te") -> DataFrame:
     """Fold models on fold-local features; archives and returns out-of-fold, holdout and test scores."""
     out_dir = out_dir or run_folder(spark, "binary_oof")
@@ -164,23 +162,15 @@ def binary_oof_training(spark: SparkSession, root: str, out_dir: str | None = No
         "id", "split", F.col("fold").cast("int"), "score")
 
 
-def _auc_rows(scores: DataFrame, name_col: str, name: str) -> DataFrame:
-    oof = scores.filter(F.col("split") == "oof")
-    per_fold = mx.roc_auc(oof, "label", "score", ["fold"]).select(F.col("fold").cast("int"), "auc")
-    pooled = mx.roc_auc(oof, "label", "score").select(F.lit(None).cast("int").alias("fold"), "auc")
-    return per_fold.unionByName(pooled).select(F.lit(name).alias(name_col), "fold", "auc")
-
-
 def binary_feature_ablation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Per-fold and pooled out-of-fold ROC AUC of the three feature variants with the same folds
     and learner; the best pooled variant is flagged and the report written."""
     out_dir = out_dir or run_folder(spark, "feature_ablation")
     design = binary_design(spark, root)
-    results = None
-    for v in VARIANTS:
-        scores, _ = oof_scores(design, v)
-        rows = _auc_rows(scores, "variant", v)
-        results = rows if results is None else results.unionByName(rows)
+    scores = _compared(design, {v: (v, ()) for v in VARIANTS}, "variant")
+    per_fold = mx.roc_auc(scores, "label", "score", ["variant", "fold"]).select("variant", F.col("fold").cast("int"), "auc")
+    pooled = mx.roc_auc(scores, "label", "score", ["variant"]).select("variant", F.lit(None).cast("int").alias("fold"), "auc")
+    results = per_fold.unionByName(pooled)
     results.write.mode("errorifexists").parquet(f"{out_dir}/metrics")
     metrics = spark.read.parquet(f"{out_dir}/metrics")
     order = F.array_position(F.array(*[F.lit(v) for v in VARIANTS]), F.col("variant"))
@@ -195,13 +185,9 @@ def binary_feature_ablation(spark: SparkSession, root: str, out_dir: str | None
 def block_ablation(spark: SparkSession, root: str, variant: str = "raw") -> DataFrame:
     """Pooled out-of-fold AUC without each feature block and its drop from the full model."""
     design = binary_design(spark, root)
-    rows = []
-    for block, cols in [("none", [])] + list(BLOCKS.items()):
-        scores, _ = oof_scores(design, variant, drop=cols)
-        auc = mx.roc_auc(scores.filter(F.col("split") == "oof"), "label", "score").select("auc").first()["auc"]
-        rows.append((block, float(auc)))
-    full = dict(rows)["none"]
-    return spark.createDataFrame([(b, a, full - a) for b, a in rows], "block string, auc double, delta double")
+    scores = _compared(design, {block: (variant, cols) for block, cols in {"none": [], **BLOCKS}.items()}, "block")
+    auc = {row.block: row.auc for row in mx.roc_auc(scores, "label", "score", ["block"]).collect()}  # one row a block
+    return spark.createDataFrame([(b, auc[b], auc["none"] - auc[b]) for b in ("none", *BLOCKS)], "block string, auc double, delta double")
 
 
 def feature_importance_summary(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
@@ -209,7 +195,7 @@ def feature_importance_summary(spark: SparkSession, root: str, top: int = 20) ->
     design = binary_design(spark, root)
     _, models = oof_scores(design, "target_enc")
     names = [n for n, _ in variant_inputs("target_enc", 0)]
-    rows = [(n, f, float(v)) for f, m in enumerate(models) for n, v in zip(names, m.stages[-1].featureImportances.toArray())]
+    rows = [(n, f, float(v)) for f, m in enumerate(models) for n, v in zip(names, m.importances())]
     per_fold = spark.createDataFrame(rows, "feature string, fold int, importance double")
     mean = per_fold.groupBy("feature").agg(F.avg("importance").alias("importance"), F.stddev_pop("importance").alias("fold_std"))
     # One row per model input (a few dozen): a single ordered window is fine.
