@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.blending import logit
+from ..session import checkpoint_root
 from ..sources.tables import USAGE_NUMERIC, USAGE_TARGET, load
 from .scores import USAGE_COMPONENTS, assemble_meta_features
 from .survey import _training_folds
@@ -41,8 +42,10 @@ def stack_meta_model(spark: SparkSession, root: str, models=USAGE_COMPONENTS) ->
     score = lambda m: F.coalesce(F.when(~F.isnan(f"pred_{m}"), F.col(f"pred_{m}")), F.lit(0.5))
     logits = [logit(score(m), eps).alias(f"logit_{m}") for m in models]
     labels = load(spark, root, "usage_train").select("id", F.col(USAGE_TARGET).cast("double").alias("label"))
-    frame = meta.select("split", "id", "fold", *logits)
-    oof = frame.filter(F.col("split") == "oof").join(labels, "id")
+    checkpoint_root(spark)
+    # Six fits and their scores read these rows, which take shuffles of the whole archive to build.
+    frame = meta.select("split", "id", "fold", *logits).checkpoint()
+    oof = frame.filter(F.col("split") == "oof").join(labels, "id").checkpoint()
     prob = vector_to_array("probability")[1].alias("score")
 
     def fold_scores(f):
