@@ -13,6 +13,7 @@ from __future__ import annotations
 import gc
 import os
 import re
+import sys
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
@@ -220,7 +221,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     before = lambda items, i: F.aggregate(
         F.slice(items, 1, i), F.lit(0).cast("long"), lambda total, other: total + F.element_at("items", other + 1)["length"])
     while number_of_blocks != 1:
-        number_of_blocks = max(1, round(short.count() / BLOCK_PIECES))
+        # A block leaves fewer pieces than a sequence has tokens, so half the blocks always take what is left.
+        most = -(-number_of_blocks // 2) or sys.maxsize
+        number_of_blocks = max(1, min(most, round(short.count() / BLOCK_PIECES)))
         blocks = written(
             short.select(F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(number_of_blocks)).alias("block"), F.struct("*").alias("item"))
             .groupBy("block").agg(F.collect_list("item").alias("items")), "packing-blocks")
