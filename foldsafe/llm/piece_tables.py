@@ -14,6 +14,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CACHED_PIECES = 250_000
+# Splitting takes several times the memory of the texts, so a batch is split in parts of about this size.
+PART_BYTES = 1 << 22
 
 
 def byte_stand_ins() -> dict[int, int]:
@@ -90,22 +92,28 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; NULL counts as empty."""
-        lists = self._pieces(pc.fill_null(texts, ""))
+        if len(self.numbers) > CACHED_PIECES:  # frequent pieces come early, so the first ones are worth keeping
+            for piece in list(islice(reversed(self.numbers), len(self.numbers) - CACHED_PIECES)):
+                del self.numbers[piece]
+            self.known = self.known.first(CACHED_PIECES)
+        texts = pc.fill_null(texts, "")
+        part = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // PART_BYTES
+        bounds = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(texts)]
+        for start, end in zip(bounds, bounds[1:]):
+            yield from self._encode_part(texts.slice(start, end - start))
+            pa.default_memory_pool().release_unused()
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        lists = self._pieces(texts)
         pieces = lists.flatten().dictionary_encode()
-        numbers, before, old = self.numbers, len(self.numbers), self.known
+        numbers, before = self.numbers, len(self.numbers)
         distinct = pieces.dictionary.to_pylist()
         chosen = np.fromiter(map(numbers.__getitem__, distinct), np.int32, len(distinct))[pieces.indices.to_numpy()]
-        fresh = list(islice(reversed(numbers), len(numbers) - before))[::-1]
-        self.known = self._extended(old, fresh)
+        self.known = self._extended(self.known, list(islice(reversed(numbers), len(numbers) - before))[::-1])
         ends = np.cumsum([0] + pc.list_value_length(lists).to_pylist()).tolist()
+        del lists, pieces, distinct
         for start, end in zip(ends, ends[1:]):
             yield self.known.take(chosen[start:end])
-        if len(numbers) > CACHED_PIECES:  # frequent pieces come early, so the first ones are worth keeping
-            for piece in fresh[CACHED_PIECES - before:]:
-                del numbers[piece]
-            self.known = self.known.first(CACHED_PIECES)
-        del lists, pieces, distinct, chosen
-        pa.default_memory_pool().release_unused()
 
     def _extended(self, known: Ragged, fresh: list[str]) -> Ragged:
         numbers = Numbers()

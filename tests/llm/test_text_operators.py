@@ -7,6 +7,7 @@ import re
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -240,6 +241,17 @@ def test_balance_over_several_levels(spark, monkeypatch):
     assert len(got) == 400 and sums.max() - sums.min() <= 0.01 * sums.mean()
 
 
+def test_a_batch_is_split_in_parts_of_bounded_size():
+    coder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = [None, "", *[" ".join(WORDS) * 10_000] * 12, "日本語 one"]
+    sizes, split = [], coder.split_usual
+    coder.split_usual = lambda part: sizes.append(part.nbytes) or split(part)
+    got = list(coder.encode(pa.array(texts)))
+    assert max(sizes) < 7e6 and len(got) == len(texts)
+    for text, ids in zip(texts[:3] + texts[-1:], got[:3] + got[-1:]):
+        assert ids.tolist() == coder.tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
 def test_packed_pieces_tile_documents_and_sequences(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
