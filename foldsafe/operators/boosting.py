@@ -19,7 +19,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 1 << 14
+# At most 2**15, so that the sums of a block are exact.
+BLOCK_ROWS = 1 << 15
 # A residual is a whole number of steps; a row adds ROW to its bin, so that one sum holds count and residuals.
 STEPS, ROW = 2.0**20, 2.0**37
 QUANTILES = 255
@@ -77,9 +78,11 @@ def _binned(columns: Sequence[np.ndarray], edges: Sequence[np.ndarray]) -> np.nd
 
 
 def _node(bins: np.ndarray, rows: np.ndarray, levels: list) -> np.ndarray:
-    node = np.zeros(len(rows), np.int64)
+    node, flat = np.zeros(len(rows), np.int64), bins.ravel()
     for feature, cut in levels:
-        node = 2 * node + (bins[feature[node], rows] > cut[node])
+        above = flat.take((feature * bins.shape[1]).take(node) + rows) > cut.take(node)
+        node += node
+        node += above
     return node
 
 
@@ -125,10 +128,11 @@ def _edges(frame: DataFrame, inputs: Sequence[str], bins: int) -> tuple[dict[str
 
 
 def _blocks(frame: DataFrame, edges: dict[str, np.ndarray], fits: dict[int, Trees], key: Sequence[str], partitions: int):
-    """Binned rows in blocks ``(fit, bins, label, draw, held, margin)``; ``draw`` decides which trees see a row."""
+    """Binned rows in blocks ``(bins, label, draw, held, margins)`` with a margin per fit; ``draw`` decides which trees see a row.
+
+    All fits of a frame share its blocks, so a pass moves their bins and labels once."""
     growth = next(iter(fits.values())).growth
     binary, cuts, names = growth.binary, list(edges.values()), list(edges)
-    places = {fit: [names.index(c) for c in model.inputs] for fit, model in fits.items()}
     held = F.coalesce(F.col("_early_stop"), F.lit(False)) if growth.tolerance is not None else F.lit(False)
     rows = frame.select(F.col("label").cast("double"), F.xxhash64(*key).alias("draw"), held.cast("double").alias("held"), *names)
 
@@ -139,11 +143,12 @@ def _blocks(frame: DataFrame, edges: dict[str, np.ndarray], fits: dict[int, Tree
                 arrays = (_binned(values, cuts), 2 * label - 1 if binary else label, draw.astype(np.uint32), held.astype(bool))
                 yield pa.RecordBatch.from_arrays([pa.array([a.tobytes()], pa.binary()) for a in arrays], ["bins", "label", "draw", "held"])
 
+    numbers = list(fits)
+
     def unpack(row):
         label = np.frombuffer(row.label)
         bins = np.frombuffer(row.bins, np.uint8).reshape(-1, len(label))
-        for fit, chosen in places.items():
-            yield fit, bins[chosen], label, np.frombuffer(row.draw, np.uint32), np.frombuffer(row.held, bool), np.zeros(len(label))
+        yield bins, label, np.frombuffer(row.draw, np.uint32), np.frombuffer(row.held, bool), dict.fromkeys(numbers, np.zeros(len(label)))
 
     packed = rows.coalesce(partitions).mapInArrow(pack, "bins binary, label binary, draw binary, held binary")
     return packed.rdd.flatMap(unpack)
@@ -165,35 +170,51 @@ def _loss(growth: Growth, label: np.ndarray, margin: np.ndarray) -> float:
     return float((2 * np.logaddexp(0, -2 * label * margin) if growth.binary else (label - margin) ** 2).sum())
 
 
+def _histograms(bins: np.ndarray, rows: np.ndarray, node: np.ndarray, weight: np.ndarray, nodes: int, width: int) -> np.ndarray:
+    """Sums of the weights ``[input, node, bin]``. Two inputs are counted together, which takes half the passes over the rows."""
+    sums, place = np.empty((len(bins), nodes, width)), node * width**2
+    for i in range(0, len(bins) - 1, 2):
+        pair = bins[i].astype(np.uint16) * np.uint16(width) + bins[i + 1]
+        both = np.bincount(place + pair.take(rows), weight, nodes * width**2).reshape(nodes, width, width)
+        sums[i], sums[i + 1] = both.sum(2), both.sum(1)
+    if len(bins) % 2:
+        sums[-1] = np.bincount(node * width + bins[-1].take(rows), weight, nodes * width).reshape(nodes, width)
+    return sums
+
+
 def _level_sums(blocks: Iterable[tuple], number_of_tree: int, growing: dict) -> Iterator[tuple]:
     """Per fit: counts and residual sums ``[2, input, node, bin]`` of the smaller child of every node, and the held rows' loss."""
     sums = {}
-    for fit, bins, label, draw, held, margin in blocks:
-        if fit not in growing:
-            continue
-        growth, levels, smaller, unit = growing[fit]
-        rows = np.flatnonzero(~held & _drawn(draw, growth.seed + number_of_tree, growth.row_share))
-        node = _node(bins, rows, levels)
-        if levels:
-            kept = smaller[node]
-            rows, node = rows[kept], node[kept] >> 1
-        weight = ROW + np.rint(_residual(growth, label[rows], margin[rows], number_of_tree == 0) / unit)
-        width, place = growth.bins, node * growth.bins
-        size = width << max(len(levels) - 1, 0)
-        both = np.stack([np.bincount(place + values[rows], weight, size) for values in bins])
-        count = np.rint(both / ROW)
-        found = np.stack([count, both - count * ROW]).reshape(2, len(bins), -1, width)
-        loss = np.array([held.sum(), 0.0 if levels else _loss(growth, label[held], margin[held])])
-        sums[fit] = (sums[fit][0] + found, sums[fit][1] + loss) if fit in sums else (found, loss)
+    for bins, label, draw, held, margins in blocks:
+        drawn = {}
+        for fit in margins.keys() & growing.keys():
+            growth, places, levels, smaller, unit = growing[fit]
+            chosen, margin = bins[places], margins[fit]
+            sample = growth.seed, growth.row_share
+            if sample not in drawn:
+                drawn[sample] = np.flatnonzero(~held & _drawn(draw, growth.seed + number_of_tree, growth.row_share))
+            rows = drawn[sample]
+            node = _node(chosen, rows, levels)
+            if levels:
+                kept = np.flatnonzero(smaller.take(node))
+                rows, node = rows.take(kept), node.take(kept) >> 1
+            weight = ROW + np.rint(_residual(growth, label.take(rows), margin.take(rows), number_of_tree == 0) / unit)
+            both = _histograms(chosen, rows, node, weight, 1 << max(len(levels) - 1, 0), growth.bins)
+            count = np.rint(both / ROW)
+            found = np.stack([count, both - count * ROW])
+            loss = np.array([held.sum(), 0.0 if levels else _loss(growth, label[held], margin[held])])
+            sums[fit] = (sums[fit][0] + found, sums[fit][1] + loss) if fit in sums else (found, loss)
     yield from sums.items()
 
 
 def _grown(blocks: Iterable[tuple], last: dict) -> Iterator[tuple]:
-    """Blocks of the fits that still grow, with their last tree added to the margins."""
-    for fit, bins, label, draw, held, margin in blocks:
-        if fit in last:
-            levels, leaves = last[fit]
-            yield fit, bins, label, draw, held, margin + leaves[_node(bins, np.arange(len(label)), levels)]
+    """Blocks with the last tree of every fit that still grows added to its margin."""
+    for bins, label, draw, held, margins in blocks:
+        rows = np.arange(len(label))
+        margins = {fit: margins[fit] + leaves[_node(bins[places], rows, levels)]
+                   for fit, (places, levels, leaves) in last.items() if fit in margins}
+        if margins:
+            yield bins, label, draw, held, margins
 
 
 def _split(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -225,6 +246,7 @@ def fit_together(frames: Sequence[DataFrame], fits: Sequence[tuple[int, Sequence
     growths = [growth for _, _, growth in fits]
     models = [Trees(list(inputs), [edges[n][0][c] for c in inputs], growth) for n, inputs, growth in fits]
     units = [4.0 * (1.0 if growth.binary else edges[n][1]) / STEPS for n, _, growth in fits]
+    places = [[used[n].index(c) for c in inputs] for n, inputs, _ in fits]
     partitions = -(-2 * context.defaultParallelism // len(frames))
     blocks = context.union([
         _blocks(frame, edges[n][0], {i: models[i] for i, fit in enumerate(fits) if fit[0] == n}, key, partitions)
@@ -234,7 +256,7 @@ def fit_together(frames: Sequence[DataFrame], fits: Sequence[tuple[int, Sequence
         levels = {fit: [] for fit in active}
         smaller, sums, children, gains = {}, {}, {}, {fit: np.zeros(len(models[fit].inputs)) for fit in active}
         for depth in range(max(growths[fit].depth for fit in active)):
-            growing = {fit: (growths[fit], levels[fit], smaller.get(fit), units[fit]) for fit in active if depth < growths[fit].depth}
+            growing = {fit: (growths[fit], places[fit], levels[fit], smaller.get(fit), units[fit]) for fit in active if depth < growths[fit].depth}
             found = {}
             for fit, part in blocks.mapPartitions(lambda part, growing=growing: _level_sums(part, tree, growing)).collect():
                 found[fit] = [a + b for a, b in zip(found[fit], part)] if fit in found else part
@@ -263,8 +285,8 @@ def fit_together(frames: Sequence[DataFrame], fits: Sequence[tuple[int, Sequence
         for fit in active:
             count, total = children[fit]
             step = growths[fit].step if tree else 1.0
-            last[fit] = levels[fit], step * units[fit] * total / np.maximum(count, 1)
-            models[fit].trees.append(last[fit])
+            models[fit].trees.append((levels[fit], step * units[fit] * total / np.maximum(count, 1)))
+            last[fit] = places[fit], *models[fit].trees[-1]
             models[fit].gains.append(gains[fit])
         before, blocks = blocks, blocks.mapPartitions(lambda part, last=last: _grown(part, last)).persist(StorageLevel.MEMORY_AND_DISK)
     blocks.unpersist()

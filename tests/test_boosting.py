@@ -46,3 +46,11 @@ def test_empty_and_constant_frames(rows):
     binary = bt.Growth(5, 3, binary=True)
     none, same = bt.fit_together([rows.filter("id < 0"), rows.withColumn("label", F.lit(1.0))], [(0, ["a", "b"], binary), (1, ["a", "b"], binary)], ["id"])
     assert set(_predicted(rows, none)) == {0.5} and _predicted(rows, same).min() > 0.8
+
+
+def test_fits_of_a_frame_share_its_blocks(rows):
+    growth, edges = bt.Growth(2, 2), {c: np.array([0.0]) for c in "abc"}
+    models = {fit: bt.Trees(["a", "b", "c"], list(edges.values()), growth) for fit in range(5)}
+    blocks = bt._blocks(rows, edges, models, ["id"], 1).collect()
+    assert sum(len(label) for _, label, *_ in blocks) == rows.count()
+    assert all(set(margins) == set(models) for *_, margins in blocks)
