@@ -2,12 +2,13 @@
 
 import math
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
 from foldsafe.operators import encoders
-from foldsafe.operators.metrics import roc_auc
+from foldsafe.operators.metrics import correlations, roc_auc
 from foldsafe.operators.ordering import unit_bucket
 
 
@@ -60,3 +61,11 @@ def test_cross_fitted_encodings_leave_out_the_own_inner_fold(spark):
             own = row.fold is not None and row.fold != f
             mine = [r[4] for r in outer if r[3] == row.c and not (own and r[2] == row.part)]
             assert row.c_te[f] == pytest.approx((sum(mine) + 3 * prior) / (len(mine) + 3)), (row.id, f)
+
+
+def test_correlations_rank_any_score_without_a_pass_for_edges(spark):
+    pairs = [(0.1, 5.0), (0.2, -3.0), (0.2, 0.5), (0.9, 0.4), (1.7, 7.0), (-2.0, 7.0), (0.50001, 0.50001), (0.50002, 0.50002)]
+    got = correlations(spark.createDataFrame(pairs, "a double, b double"), "a", "b")
+    assert "percentile_approx" not in got._jdf.queryExecution().optimizedPlan().toString()
+    a, b = ([sum(y < x for y in xs) + (xs.count(x) + 1) / 2 for x in xs] for xs in map(list, zip(*pairs)))
+    assert got.first().spearman == pytest.approx(statistics.correlation(a, b))
