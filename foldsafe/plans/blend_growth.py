@@ -1,17 +1,19 @@
 """Build the final rank blend model by model: each newcomer joins, replaces a member or is refused.
 
 All blends that a newcomer could lead to are scored in one job: a blend is a list of weights over the ranks
-of all models, so a row yields one score per list.
+of all models.
 """
 
 from __future__ import annotations
 
 import json
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.ordering import exclusive_running, rank_normalize
+from ..operators.blend_auc import blend_pairs
+from ..operators.ordering import rank_normalize
 from ..session import checkpoint_root, run_folder
 from ..sources.tables import USAGE_TARGET, load
 from .scores import assemble_meta_features
@@ -22,7 +24,6 @@ NEWCOMER_WEIGHTS = [round(0.025 * i, 3) for i in range(1, 21)]
 FOLDS = range(5)
 LEAST_GAIN = 0.00015
 SCORE_DIGITS = 12
-SCORE_BUCKETS = 1024
 
 
 def ranked_rows(spark: SparkSession, root: str, models: list[str]) -> DataFrame:
@@ -39,31 +40,18 @@ def ranked_rows(spark: SparkSession, root: str, models: list[str]) -> DataFrame:
 
 
 def blend_aucs(rows: DataFrame, blends: list[list[float]]) -> list[dict]:
-    """ROC AUC of each blend: over all rows (``all``), in each fold (``in``) and over all rows but each fold's (``out``).
-
-    Scores lie in [0, 1], so equal steps of them bound the running totals, and no pass over the rows is
-    needed to find quantiles.
-    """
-    lists = F.array(*[F.struct(F.lit(i).alias("blend"), F.array(*[F.lit(float(w)) for w in weights]).alias("weights")) for i, weights in enumerate(blends)])
-    weighted = F.aggregate(F.zip_with("ranks", "b.weights", lambda r, w: r * w), F.lit(0.0), lambda total, x: total + x)
-    scores = rows.select("y", "fold", "ranks", F.explode(lists).alias("b")).select("y", "fold", "b.blend", F.round(weighted, SCORE_DIGITS).alias("score"))
-    labels = {"pos": F.col("y") == 1, "neg": F.col("y") == 0}
-    other = ~F.coalesce(F.col("fold").isin(list(FOLDS)), F.lit(False))
-    counts = scores.groupBy("blend", "score").agg(*[
-        F.count_if(hit & (other if f is None else F.col("fold") == f)).alias(f"{name}_{f}") for name, hit in labels.items() for f in (*FOLDS, None)])
-    places = (*FOLDS, None)
-    bucket = F.floor(F.col("score") * SCORE_BUCKETS).cast("int")
-    run = exclusive_running(counts, ["blend"], "score", [f"neg_{f}" for f in places], bucket=bucket, totals=False)
-    parts = {("all", None): places} | {("in", f): (f,) for f in FOLDS} | {("out", f): tuple(p for p in places if p != f) for f in FOLDS}
-    add = lambda name, folds, end="": sum((F.col(f"{name}_{f}{end}") for f in folds), F.lit(0))
-
-    def auc(folds):
-        pos, neg, below = add("pos", folds), add("neg", folds), add("neg", folds, "_below")
-        return F.try_divide(F.sum(pos.cast("double") * (below + neg / 2.0)), F.sum(pos).cast("double") * F.sum(neg))
-
-    result = run.groupBy("blend").agg(*[auc(folds).alias(f"{kind}_{f}") for (kind, f), folds in parts.items()])
-    found = {row.blend: row for row in result.collect()}  # one row a blend
-    return [{key: found[i][f"{key[0]}_{key[1]}"] if i in found else None for key in parts} for i in range(len(blends))]
+    """ROC AUC of each blend: over all rows (``all``), in each fold (``in``) and over all rows but each fold's (``out``)."""
+    scores = [F.element_at("ranks", i + 1) for i in range(len(blends[0]))]
+    place = F.when(F.col("fold").isin(list(FOLDS)), F.col("fold")).otherwise(len(FOLDS))
+    counted = blend_pairs(rows, scores, F.col("y") == 1, blends, place, len(FOLDS) + 1, SCORE_DIGITS)
+    everywhere = [*FOLDS, len(FOLDS)]
+    parts = {("all", None): everywhere} | {("in", f): [f] for f in FOLDS} | {("out", f): [p for p in everywhere if p != f] for f in FOLDS}
+
+    def auc(pairs, positives, negatives, among):
+        possible = positives[among].sum() * negatives[among].sum()
+        return float(pairs[np.ix_(among, among)].sum() / possible) if possible else None
+
+    return [{key: auc(*blend, among) for key, among in parts.items()} for blend in zip(*counted)]
 
 
 def _better(auc: dict, than: dict, folds=FOLDS) -> bool:
